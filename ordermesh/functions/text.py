@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from ordermesh.config import NULL_TOKENS
 
-# Leading or trailing white space of any kind: Unicode white space plus the ASCII
-# information separators, the same set Python's str.strip() removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# White space of any kind: the characters Python's str.strip() removes (ASCII controls
+# tab to carriage return, the information separators 0x1c-0x1f, space, NEL, no-break space,
+# Ogham space mark, the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c) -> Column:
@@ -18,7 +24,7 @@ def col_of(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing white space of any kind (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def lower_strip(c) -> Column:

@@ -23,8 +23,8 @@ SLASH_PATTERN = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
     r"(?:\s+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\s*([AaPp][Mm]))?)?$"
 )
-# An instant: a local date-time followed by an optional UTC offset (Z, +hh:mm or +hhmm).
-OFFSET_PATTERN = r"^(.*[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)(Z|[+-][0-9]{2}:?[0-9]{2})$"
+# A UTC offset (Z, +hh:mm or +hhmm) right after the last digit of a date-time.
+OFFSET_PATTERN = r"(?<=[0-9])(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _iso_text(y, m, d, hh, mi, ss) -> Column:
@@ -35,19 +35,24 @@ def _iso_text(y, m, d, hh, mi, ss) -> Column:
 
 
 def _slash(t: Column) -> Column:
-    a, b, y, h, mi, s, ampm = (F.regexp_extract(t, SLASH_PATTERN, i) for i in range(1, 8))
-    has_time = h != ""
+    """A validated ``a/b/yyyy [H:mm[:ss]] [AM|PM]`` text as a timestamp."""
+    parts = F.split(t, "[^0-9]+")
+    a, b, y = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    h = F.get(parts, 3)
+    mi = F.get(parts, 4)
+    s = F.get(parts, 5)
+    has_time = F.coalesce(h != "", F.lit(False))
     hour = h.try_cast("int")
-    marker = F.upper(ampm)
+    upper = F.upper(t)
     hour24 = (
         F.when(~has_time, F.lit(0))
-        .when(marker == "", hour)
+        .when(~(upper.endswith("AM") | upper.endswith("PM")), hour)
         .when((hour < 1) | (hour > 12), F.lit(None).cast("int"))
-        .when(marker == "AM", F.when(hour == 12, F.lit(0)).otherwise(hour))
+        .when(upper.endswith("AM"), F.when(hour == 12, F.lit(0)).otherwise(hour))
         .otherwise(F.when(hour == 12, F.lit(12)).otherwise(hour + 12))
     )
     minute = F.when(has_time, mi).otherwise(F.lit("00"))
-    second = F.when(s != "", s).otherwise(F.lit("00"))
+    second = F.when(F.coalesce(s != "", F.lit(False)), s).otherwise(F.lit("00"))
     month_first = _iso_text(y, a, b, hour24, minute, second).try_cast("timestamp_ntz")
     day_first = _iso_text(y, b, a, hour24, minute, second).try_cast("timestamp_ntz")
     return F.coalesce(month_first, day_first)
@@ -74,9 +79,9 @@ def parse_time_commas(c) -> Column:
 def parse_instant_utc(c) -> Column:
     """An instant as zone-less UTC: a trailing Z or +hh:mm offset is applied, none means UTC."""
     t = strip(c)
-    has_offset = t.rlike(OFFSET_PATTERN)
-    local = F.when(has_offset, F.regexp_extract(t, OFFSET_PATTERN, 1)).otherwise(t)
-    offset = F.regexp_extract(t, OFFSET_PATTERN, 2)
+    offset = F.regexp_extract(t, OFFSET_PATTERN, 1)
+    has_offset = offset != ""
+    local = F.left(t, F.length(t) - F.length(offset))
     digits = F.regexp_replace(offset, "[^0-9]", "")
     minutes = F.when(
         has_offset & (offset != "Z"),

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermesh.config import V6, Options
-from ordermesh.plans import marts, orders, shops
+from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
+from ordermesh.plans import campaigns, funnels, marts, orders, quality, shops
 from ordermesh.sources.feeds import Feeds
 
 
@@ -56,6 +56,28 @@ class Warehouse:
     def fact_order_geo(self) -> DataFrame:
         return orders.fact_order_geo(self.order_base)
 
+    @property
+    def dim_customers(self) -> DataFrame:
+        f = self.feeds
+        return self._get("cust", lambda: orders.dim_customers(f.wa_order_lines, f.app_orders, self.options))
+
+    @property
+    def fact_funnel(self) -> DataFrame:
+        return self._get("funnel", lambda: funnels.fact_funnel(self.feeds.app_funnel_events, self.options))
+
+    @property
+    def fact_funnel_wa(self) -> DataFrame:
+        return self._get("funnel_wa", lambda: funnels.fact_funnel_wa(
+            self.feeds.wa_funnel_events, self.restaurant_map, self.options))
+
+    @property
+    def campaign_lines(self) -> DataFrame:
+        return self._get("camp", lambda: campaigns.campaign_lines(self.feeds.campaign_reports, options=self.options))
+
+    @property
+    def fact_campaigns(self) -> DataFrame:
+        return self.campaign_lines.select(*campaigns.FACT_CAMPAIGNS_COLUMNS)
+
 
 def restaurant_map(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).restaurant_map
@@ -138,3 +160,152 @@ def shop_master_clean(spark: SparkSession, root: str) -> DataFrame:
 def dim_restaurants_lookup(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return shops.dim_restaurants_lookup(f.shop_master, f.app_orders, f.wa_order_lines)
+
+
+def fact_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).fact_funnel
+
+
+def fact_funnel_wa(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).fact_funnel_wa
+
+
+def funnel_high_water_load(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.high_water_load(Feeds(spark, root).app_funnel_events)
+
+
+def agg_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.agg_funnel_conversion(Warehouse(spark, root).fact_funnel)
+
+
+def agg_funnel_conversion_keep_null_shop(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.agg_funnel_conversion(Warehouse(spark, root).fact_funnel, keep_null_shop=True)
+
+
+def wa_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.wa_funnel_conversion(Warehouse(spark, root).fact_funnel_wa)
+
+
+def funnel_customer_stages(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.funnel_customer_stages(Warehouse(spark, root).fact_funnel)
+
+
+def app_funnel_reject_audit(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.app_funnel_reject_audit(Feeds(spark, root).app_funnel_events)
+
+
+def wa_funnel_reject_audit(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.wa_funnel_reject_audit(Feeds(spark, root).wa_funnel_events)
+
+
+def app_funnel_timestamp_validity(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.app_funnel_timestamp_validity(Feeds(spark, root).app_funnel_events)
+
+
+def shop_day_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return marts.shop_day_scorecard(w.fact_orders, w.fact_funnel)
+
+
+def fact_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).fact_campaigns
+
+
+def agg_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return campaigns.agg_campaign_performance(w.campaign_lines, w.fact_funnel_wa)
+
+
+def campaign_attribution_same_campaign(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return campaigns.attribution_summary(w.campaign_lines, w.fact_funnel_wa, Options(match_campaign_id=True))
+
+
+def campaign_attribution_ist(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return campaigns.attribution_summary(w.campaign_lines, w.fact_funnel_wa,
+                                         Options(campaign_utc_offset=CAMPAIGN_LOCAL_OFFSET))
+
+
+def campaign_converters(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return campaigns.campaign_converters(w.campaign_lines, w.fact_funnel_wa)
+
+
+def campaign_browse_chain(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return campaigns.campaign_browse_chain(w.campaign_lines, w.fact_funnel_wa)
+
+
+def campaign_daily_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_daily_delivery(Warehouse(spark, root).fact_campaigns)
+
+
+def campaign_pitch_responses(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_pitch_responses(Warehouse(spark, root).fact_campaigns)
+
+
+def campaign_name_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_name_catalog(Feeds(spark, root).campaign_reports)
+
+
+def campaign_read_latency(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_read_latency(Warehouse(spark, root).fact_campaigns)
+
+
+def conform_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conform_order_lines(Feeds(spark, root).wa_order_lines)
+
+
+def _all_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    f = Feeds(spark, root)
+    return {n: f.get(n) for n in quality.PHONE_COLUMNS}
+
+
+def phone_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.phone_cleaning_audit(_all_feeds(spark, root))
+
+
+def order_line_quality(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return quality.order_line_quality(f.wa_order_lines, f.app_orders)
+
+
+def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_deliveries(_all_feeds(spark, root))
+
+
+def unmatched_shop_ids(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    f = w.feeds
+    return quality.unmatched_shop_ids(f.wa_order_lines, f.app_orders, f.wa_funnel_events, w.restaurant_map)
+
+
+def shop_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return quality.shop_name_variants(f.wa_order_lines, f.app_orders, f.wa_funnel_events, f.shop_master)
+
+
+def order_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return quality.order_feed_overlap(f.wa_order_lines, f.app_orders)
+
+
+def order_line_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_line_conflicts(Feeds(spark, root).wa_order_lines)
+
+
+def wa_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.wa_message_counts(Warehouse(spark, root).fact_funnel_wa)
+
+
+def value_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return quality.value_counts_report(w.fact_funnel, w.fact_funnel_wa, w.fact_orders, w.fact_campaigns,
+                                       marts.agg_customer_behavior(w.fact_orders))
+
+
+def load_profile(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return quality.load_profile(w.fact_orders, w.restaurant_map_sourced, w.fact_order_geo, w.fact_funnel_wa,
+                                w.dim_customers, w.fact_order_items, PLATFORMS)

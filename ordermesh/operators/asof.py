@@ -75,9 +75,9 @@ def nearest_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], pr
     running = pick(F.when(F.col("_kind") == 1, F.col("_t"))).over(w)
     horizon = F.make_dt_interval(F.lit(0), F.lit(horizon_hours))
     if direction == "next":
-        ok = running <= F.col("_t") + horizon
+        ok = F.col("_m") <= F.col("_t") + horizon
     else:
-        ok = running >= F.col("_t") - horizon
+        ok = F.col("_m") >= F.col("_t") - horizon
     matched = (
         both.withColumn("_m", running)
         .where(F.col("_kind") == 0)
