@@ -17,12 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
-
 
 def hour_bucket(ts: Column) -> Column:
     """Whole hours since the epoch of a zone-less timestamp (independent of the session zone)."""
-    return F.datediff(F.to_date(ts), _EPOCH).cast("long") * 24 + F.hour(ts)
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
 
 
 def nearest_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_ts: str,
