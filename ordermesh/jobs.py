@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
-from ordermesh.plans import campaigns, funnels, marts, orders, quality, shops
+from ordermesh.plans import campaigns, funnels, marts, orders, quality, shops, warehouse
+from ordermesh.sources.storage import scratch_path
 from ordermesh.sources.feeds import Feeds
 
 
@@ -309,3 +310,11 @@ def load_profile(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return quality.load_profile(w.fact_orders, w.restaurant_map_sourced, w.fact_order_geo, w.fact_funnel_wa,
                                 w.dim_customers, w.fact_order_items, PLATFORMS)
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the thirteen tables of one delivery into a new warehouse folder.
+
+    The folder is created below the session's shared folder (``spark.checkpoint.dir``).
+    """
+    return warehouse.warehouse_refresh(spark, root, scratch_path(spark, "warehouse"))

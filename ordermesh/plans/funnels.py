@@ -79,13 +79,14 @@ def fact_funnel(app_funnel_events: DataFrame, options: Options = V6) -> DataFram
     return clean_app_events(newest_exports(app_funnel_events), options)
 
 
-def high_water_load(app_funnel_events: DataFrame, options: Options = V6) -> DataFrame:
-    """What loading every export in file-name order, each above its series' mark, stores.
-
-    Loading export k appends its rows whose row_id exceeds the stored maximum of its series,
-    and that maximum is the largest row_id of the series' earlier exports (-1 at first). The
-    marks are therefore a running maximum over a one-row-per-export table, so all exports are
-    loaded in one set-based pass instead of a loop of jobs.
+def high_water_rows(app_funnel_events: DataFrame, options: Options = V6,
+                    stored: DataFrame | None = None) -> DataFrame:
+    """fact_funnel rows that loading every export in file-name order appends.
+
+    Loading export k appends its rows whose row_id exceeds the highest row_id stored for
+    its series: the stored table's mark (-1 for a new series), raised by every earlier
+    export of the same batch. The marks are a running maximum over a one-row-per-export
+    table, so all exports load in one set-based pass instead of a loop of jobs.
     """
     rows = clean_app_events(app_funnel_events, options).withColumn("_series", series_of("src_file"))
     per_file = rows.groupBy("_series", "src_file").agg(F.max("row_id").alias("_top"))
@@ -93,8 +94,17 @@ def high_water_load(app_funnel_events: DataFrame, options: Options = V6) -> Data
         .join(per_file, ["_series", "src_file"], "left")
     earlier = Window.partitionBy("_series").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
     marks = files.select("_series", "src_file", F.coalesce(F.max("_top").over(earlier), F.lit(-1)).alias("_mark"))
+    if stored is not None:
+        stored_marks = stored.groupBy(series_of("src_file").alias("_series")).agg(F.max("row_id").alias("_stored"))
+        marks = marks.join(stored_marks, "_series", "left").select(
+            "_series", "src_file", F.greatest("_mark", F.coalesce("_stored", F.lit(-1))).alias("_mark"))
     return rows.join(marks, ["_series", "src_file"]).where(F.col("row_id") > F.col("_mark")) \
-        .select(*HIGH_WATER_COLUMNS)
+        .drop("_series", "_mark")
+
+
+def high_water_load(app_funnel_events: DataFrame, options: Options = V6) -> DataFrame:
+    """The stored app funnel after loading every export in turn into an empty table."""
+    return high_water_rows(app_funnel_events, options).select(*HIGH_WATER_COLUMNS)
 
 
 def above_stored_marks(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
