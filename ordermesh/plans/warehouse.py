@@ -128,7 +128,7 @@ class WarehouseRun:
 
     def _write_funnels(self, new, every, shop_map, changed_shops) -> None:
         stored = self.tables.read("fact_funnel")
-        app_new = new["app_funnel_events"]
+        app_new = funnels.newest_exports(new["app_funnel_events"])
         rows = funnels.high_water_rows(app_new, self.options, stored)
         self.tables.append("fact_funnel", rows)
 
@@ -173,7 +173,9 @@ def warehouse_refresh(spark: SparkSession, delivery_root: str, warehouse_root: s
 def stored_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
     """A stored warehouse table with its public columns (storage-only columns dropped)."""
     df = TableStore(spark, f"{warehouse_root.rstrip('/')}/tables").read(name)
-    return df.drop(BUCKET, "src_line") if name == "fact_campaigns" else df.drop(BUCKET)
+    if name == "fact_campaigns":
+        return df.select(*campaigns.FACT_CAMPAIGNS_COLUMNS)
+    return df.drop(BUCKET)
 
 
 def profile(spark: SparkSession, warehouse_root: str, delivery_root: str) -> DataFrame:
