@@ -49,20 +49,42 @@ def order_bucket(order_id, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(c, F.lit("\u0000"))), F.lit(buckets)).cast("int")
 
 
+PARTS = ("orders", "funnel", "funnel_wa", "campaigns", "dimensions", "aggregates")
+
+
 class WarehouseRun:
-    def __init__(self, spark: SparkSession, delivery_root: str, warehouse_root: str,
-                 options: Options = V6, run_ts: F.Column | None = None, buckets: int = 64):
+    """One idempotent run over a delivery.
+
+    ``delivery`` is a folder of feed tables, or a mapping from feed name to DataFrame (a
+    streaming micro-batch); feeds missing from a mapping count as empty. ``parts`` limits the
+    run to some table groups (``PARTS``); ``high_water`` makes the app funnel keep every
+    export's new rows (continuous loading) instead of only the newest export per series.
+    """
+
+    def __init__(self, spark: SparkSession, delivery, warehouse_root: str,
+                 options: Options = V6, run_ts: F.Column | None = None, buckets: int = 64,
+                 parts=PARTS, high_water: bool = False):
         self.spark = spark
         self.options = options
         self.run_ts = run_ts
         self.buckets = buckets
-        self.feeds = Feeds(spark, delivery_root)
+        self.parts = set(parts)
+        self.high_water = high_water
+        if isinstance(delivery, str):
+            feeds = Feeds(spark, delivery)
+            self._delivered = {f: feeds.get(f) for f in [*ORDER_FEEDS, *EVENT_FEEDS]}
+            self.active = list(self._delivered)
+        else:
+            self.active = [f for f in [*ORDER_FEEDS, *EVENT_FEEDS] if f in delivery]
+            from ordermesh.sources.feeds import empty_feed
+            self._delivered = {f: delivery[f] if f in delivery else empty_feed(spark, f)
+                               for f in [*ORDER_FEEDS, *EVENT_FEEDS]}
         self.raw = TableStore(spark, f"{warehouse_root.rstrip('/')}/raw")
         self.tables = TableStore(spark, f"{warehouse_root.rstrip('/')}/tables")
 
     # -- landing ---------------------------------------------------------------------------
     def _new_lines(self, feed: str) -> DataFrame:
-        delivered = distinct_lines(self.feeds.get(feed))
+        delivered = distinct_lines(self._delivered[feed])
         if feed in ORDER_FEEDS:
             delivered = delivered.withColumn(BUCKET, order_bucket(ORDER_FEEDS[feed], self.buckets))
         landed = self.raw.read(feed)
@@ -74,37 +96,55 @@ class WarehouseRun:
         landed = self.raw.read(feed)
         return new if landed is None else landed.unionByName(new, allowMissingColumns=True)
 
-    def run(self) -> DataFrame:
-        spark = self.spark
-        new = {f: self._new_lines(f) for f in [*ORDER_FEEDS, *EVENT_FEEDS]}
+    def run(self, report: bool = True) -> DataFrame | None:
+        new = {f: self._new_lines(f) for f in self.active}
+        for f in [*ORDER_FEEDS, *EVENT_FEEDS]:
+            if f not in new:
+                new[f] = self._delivered[f].limit(0)
+                if f in ORDER_FEEDS:
+                    new[f] = new[f].withColumn(BUCKET, order_bucket(ORDER_FEEDS[f], self.buckets))
         every = {f: self._all_lines(f, new[f]) for f in new}
-        wa_all, app_all = every["wa_order_lines"], every["app_orders"]
 
-        # Shop lookup over all lines; shops whose entry changed since the stored dimension.
-        shop_map_src = cut_lineage(shops.restaurant_map_sourced(wa_all, app_all), "restaurant-map")
-        shop_map = shop_map_src.select(*shops.RESTAURANT_MAP_COLUMNS)
-        dim_rest = shops.dim_restaurants(shop_map)
+        shop_map = changed_shops = dim_rest = None
+        if self.parts & {"orders", "funnel_wa", "dimensions"}:
+            wa_all, app_all = every["wa_order_lines"], every["app_orders"]
+            shop_map = cut_lineage(shops.restaurant_map(wa_all, app_all), "restaurant-map")
+            dim_rest = shops.dim_restaurants(shop_map)
+            changed_shops = self._changed_shops(dim_rest)
+
+        if "orders" in self.parts:
+            self._write_orders(new, every, shop_map, changed_shops)
+        if "funnel" in self.parts:
+            self._write_app_funnel(new)
+        if "funnel_wa" in self.parts:
+            self._write_wa_funnel(new, every, shop_map, changed_shops)
+        if "campaigns" in self.parts:
+            self._write_campaigns(new, every)
+        if dim_rest is not None:
+            # The stored lookup is also what the next run compares against to find changed shops.
+            self.tables.replace("dim_restaurants", dim_rest)
+        if "dimensions" in self.parts:
+            self.tables.replace("dim_customers", orders.dim_customers(
+                every["wa_order_lines"], every["app_orders"], self.options))
+        if "aggregates" in self.parts:
+            self._write_aggregates()
+
+        for feed in self.active:
+            self.raw.append(feed, new[feed], [BUCKET] if feed in ORDER_FEEDS else None)
+        if not report:
+            return None
+        rows = [(t, self.tables.count(t)) for t in TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, rows long")
+
+    def _changed_shops(self, dim_rest: DataFrame) -> DataFrame:
+        """Shops whose lookup entry is new or differs from the stored dimension."""
         stored_dim = self.tables.read("dim_restaurants")
         if stored_dim is None:
-            changed_shops = dim_rest.select("shop_id").limit(0)
-        else:
-            old = stored_dim.select("shop_id", F.col("restaurant_name").alias("_n"), F.col("seller_pincode").alias("_p"))
-            cmp = dim_rest.join(old, "shop_id", "full")
-            changed_shops = cmp.where(~F.col("restaurant_name").eqNullSafe(F.col("_n"))
-                                      | ~F.col("seller_pincode").eqNullSafe(F.col("_p"))).select("shop_id")
-
-        self._write_orders(new, every, shop_map, changed_shops)
-        self._write_funnels(new, every, shop_map, changed_shops)
-        self._write_campaigns(new, every)
-
-        self.tables.replace("dim_restaurants", dim_rest)
-        self.tables.replace("dim_customers", orders.dim_customers(wa_all, app_all, self.options))
-        self._write_aggregates()
-
-        for feed, df in new.items():
-            self.raw.append(feed, df, [BUCKET] if feed in ORDER_FEEDS else None)
-        rows = [(t, self.tables.count(t)) for t in TABLES]
-        return spark.createDataFrame(rows, "table_name string, rows long")
+            return dim_rest.select("shop_id").limit(0)
+        old = stored_dim.select("shop_id", F.col("restaurant_name").alias("_n"), F.col("seller_pincode").alias("_p"))
+        cmp = dim_rest.join(old, "shop_id", "full")
+        return cmp.where(~F.col("restaurant_name").eqNullSafe(F.col("_n"))
+                         | ~F.col("seller_pincode").eqNullSafe(F.col("_p"))).select("shop_id")
 
     # -- facts -----------------------------------------------------------------------------
     def _write_orders(self, new, every, shop_map, changed_shops) -> None:
@@ -126,12 +166,15 @@ class WarehouseRun:
         items = orders.fact_order_items(wa, app, self.options).withColumn(BUCKET, order_bucket("order_id", self.buckets))
         self.tables.overwrite_partitions("fact_order_items", items, [BUCKET])
 
-    def _write_funnels(self, new, every, shop_map, changed_shops) -> None:
+    def _write_app_funnel(self, new) -> None:
         stored = self.tables.read("fact_funnel")
-        app_new = funnels.newest_exports(new["app_funnel_events"])
+        app_new = new["app_funnel_events"]
+        if not self.high_water:
+            app_new = funnels.newest_exports(app_new)
         rows = funnels.high_water_rows(app_new, self.options, stored)
         self.tables.append("fact_funnel", rows)
 
+    def _write_wa_funnel(self, new, every, shop_map, changed_shops) -> None:
         files = new["wa_funnel_events"].select("src_file")
         stored_wa = self.tables.read("fact_funnel_wa")
         if stored_wa is not None:
@@ -143,6 +186,10 @@ class WarehouseRun:
 
     def _write_campaigns(self, new, every) -> None:
         files = new["campaign_reports"].select("src_file").distinct()
+        stored = self.tables.read("fact_campaigns")
+        if stored is not None:
+            # A report file already stored is not loaded again.
+            files = files.join(stored.select("src_file").distinct(), "src_file", "left_anti")
         reports = every["campaign_reports"].join(files, "src_file", "left_semi")
         lines = campaigns.campaign_lines(reports, self.run_ts, self.options)
         self.tables.overwrite_partitions(
@@ -164,7 +211,7 @@ class WarehouseRun:
             t.replace("agg_campaign_performance", campaigns.agg_campaign_performance(fc, fw, self.options))
 
 
-def warehouse_refresh(spark: SparkSession, delivery_root: str, warehouse_root: str,
+def warehouse_refresh(spark: SparkSession, delivery_root, warehouse_root: str,
                       options: Options = V6, run_ts: F.Column | None = None) -> DataFrame:
     """Build (or bring up to date) the thirteen tables from one delivery; rows per table."""
     return WarehouseRun(spark, delivery_root, warehouse_root, options, run_ts).run()

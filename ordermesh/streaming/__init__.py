@@ -1,0 +1 @@
+"""Structured Streaming ingestion that keeps the stored warehouse tables current."""
