@@ -74,11 +74,13 @@ class Options:
     keep_null_shop: bool = False
     match_campaign_id: bool = False
     campaign_utc_offset: str | None = None
+    # Campaign names from workbook file names (``cmp_<name>.xlsx``) instead of report CSVs.
+    workbook_names: bool = False
     attribution_hours: int = ATTRIBUTION_HOURS
     # Rows per block when numbering rows of one file; bounds the rows any one task sorts.
     row_id_block: int = 1 << 16
 
 
 V6 = Options()
-V5 = Options(status_map=dict(STATUS_CANONICAL_FOUR), wa_stages=dict(WA_STAGES_V5))
+V5 = Options(status_map=dict(STATUS_CANONICAL_FOUR), wa_stages=dict(WA_STAGES_V5), workbook_names=True)
 V3 = Options(platform_prefixes=PLATFORM_PREFIXES_V3, status_map=dict(STATUS_CANONICAL_FOUR))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
-from ordermesh.plans import campaigns, funnels, marts, orders, quality, shops, warehouse
+from ordermesh.plans import campaigns, funnels, legacy, marts, orders, quality, shops, warehouse
 from ordermesh.sources.storage import scratch_path
 from ordermesh.sources.feeds import Feeds
 
@@ -318,3 +318,8 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     The folder is created below the session's shared folder (``spark.checkpoint.dir``).
     """
     return warehouse.warehouse_refresh(spark, root, scratch_path(spark, "warehouse"))
+
+
+def warehouse_refresh_v3(spark: SparkSession, root: str) -> DataFrame:
+    """The older nine-table run into a new warehouse folder below the shared folder."""
+    return legacy.warehouse_refresh_v3(spark, root, scratch_path(spark, "warehouse-v3"))

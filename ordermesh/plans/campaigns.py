@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermesh.config import V6, Options
 from ordermesh.functions import (
     campaign_name, clean_phone, delivery_status, local_to_utc, lower_strip, parse_time,
-    pct_or_null, pct_or_zero, repaired_scheduled_date,
+    pct_or_null, pct_or_zero, repaired_scheduled_date, workbook_campaign_name,
 )
 from ordermesh.operators.asof import hour_bucket, nearest_within
 from ordermesh.operators.dedup import first_non_null
@@ -39,7 +39,8 @@ def campaign_lines(campaign_reports: DataFrame, run_ts: F.Column | None = None,
     read = parse_time("read")
     df = campaign_reports.select(
         "src_file", "src_line",
-        campaign_name("src_file").alias("campaign_name"), "campaign_id",
+        (workbook_campaign_name("src_file") if options.workbook_names else campaign_name("src_file"))
+        .alias("campaign_name"), "campaign_id",
         clean_phone("mobile_number", options.protect_ten_digits).alias("mobile_number"),
         repaired_scheduled_date("scheduled_date", sent).alias("scheduled_date"),
         "scheduled_time", sent.alias("sent_at"), delivered.alias("delivered_at"), read.alias("read_at"),
