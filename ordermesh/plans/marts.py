@@ -186,3 +186,62 @@ def shop_day_scorecard(fact_orders: DataFrame, fact_funnel: DataFrame) -> DataFr
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("cancelled_count", "pdp_views", "cart_views", "funnel_orders")],
     )
+
+
+# Reference SQL (DuckDB) for the daily and customer aggregates, over the order CTEs. Sums
+# are exact (decimal), as in the Spark plans, so rounding ties resolve the same way.
+def _dsum(c: str) -> str:
+    return f"CAST(coalesce(sum(CAST({c} AS DECIMAL(38,6))), 0) AS DOUBLE)"
+
+
+def _dmean(c: str) -> str:
+    return f"CASE WHEN count({c}) > 0 THEN CAST(sum(CAST({c} AS DECIMAL(38,6))) AS DOUBLE) / count({c}) END"
+
+
+def _sales_sql(cancel_first: bool = False) -> str:
+    flags = ["CAST(coalesce(sum(has_coupon), 0) AS BIGINT) AS coupon_orders",
+             "CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_count"]
+    if cancel_first:
+        flags.reverse()
+    return ", ".join([
+        f"{_dsum('order_value')} AS gmv", f"{_dsum('net_revenue')} AS net_revenue",
+        "count(order_id) AS order_count",
+        f"{_dmean('order_value')} AS avg_order_value",
+        f"{_dsum('discount')} AS discount_given", *flags,
+    ])
+
+
+def _aggregate_sqls() -> dict[str, str]:
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.orders import _order_ctes
+
+    ctes = _order_ctes()
+    return {
+        "agg_platform_daily": f"""WITH {ctes},
+a AS (SELECT platform, order_date, {_sales_sql()} FROM fact_orders GROUP BY platform, order_date)
+SELECT *, {r.pct_at_least_one('cancelled_count', 'order_count', 2)} AS cancellation_rate FROM a""",
+        "agg_restaurant_daily": f"""WITH {ctes},
+a AS (SELECT restaurant_name, shop_id, platform, order_date, {_sales_sql(True)} FROM fact_orders
+      GROUP BY restaurant_name, shop_id, platform, order_date)
+SELECT *, {r.pct_at_least_one('cancelled_count', 'order_count', 2)} AS cancellation_rate FROM a""",
+        "agg_customer_behavior": f"""WITH {ctes},
+a AS (SELECT customer_contact, count(order_id) AS total_orders, {_dsum('order_value')} AS total_gmv,
+        {_dmean('order_value')} AS mean_value,
+        {_dsum('discount')} AS total_discount, min(order_date) AS first_order_date,
+        max(order_date) AS last_order_date, count(DISTINCT platform) AS platforms_used,
+        CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_orders,
+        CAST(coalesce(sum(has_coupon), 0) AS BIGINT) AS coupon_usage
+      FROM fact_orders WHERE customer_contact IS NOT NULL GROUP BY customer_contact)
+SELECT customer_contact, total_orders, total_gmv, {r.half_even('mean_value', 2)} AS avg_order_value, total_discount,
+       first_order_date, last_order_date, platforms_used, cancelled_orders, coupon_usage,
+       CASE WHEN total_orders >= 10 THEN 'VIP' WHEN total_orders >= 5 THEN 'Loyal'
+            WHEN total_orders >= 2 THEN 'Repeat' ELSE 'One-time' END AS customer_segment,
+       {r.pct_at_least_one('cancelled_orders', 'total_orders', 2)} AS cancellation_rate
+FROM a""",
+    }
+
+
+_AGGREGATE_SQL = _aggregate_sqls()
+AGG_PLATFORM_DAILY_SQL = _AGGREGATE_SQL["agg_platform_daily"]
+AGG_RESTAURANT_DAILY_SQL = _AGGREGATE_SQL["agg_restaurant_daily"]
+AGG_CUSTOMER_BEHAVIOR_SQL = _AGGREGATE_SQL["agg_customer_behavior"]

@@ -171,3 +171,91 @@ def dim_customers(wa_order_lines: DataFrame, app_orders: DataFrame, options: Opt
     return keep_last(rows, ["customer_contact"], ["feed", "src_file", "src_line"],
                      columns=["feed", "src_file", "src_line", "customer_name", "platform"]) \
         .select(*DIM_CUSTOMERS_COLUMNS)
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the order tables hold; the tests
+# compare the Spark plans above with it.
+def _order_ctes() -> str:
+    from ordermesh.plans import sql_rules as r
+
+    return f"""
+shop_map AS (
+  SELECT shop_id, restaurant_name, city, seller_pincode FROM (
+    SELECT {r.strip('provider_id')} AS shop_id, {r.strip('seller_name')} AS restaurant_name,
+           seller_city AS city, seller_pincode, 0 AS from_app, src_file, src_line FROM wa_order_lines
+    UNION ALL
+    SELECT {r.strip('shop_id')}, {r.strip('restaurant_name')}, NULL, NULL, 1, src_file, src_line FROM app_orders
+  ) WHERE shop_id IS NOT NULL AND restaurant_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY from_app, src_file, src_line) = 1
+),
+raw_orders AS (
+  SELECT pos_order_id AS order_id, created, total_order_value AS value_raw, discount AS discount_raw,
+         CAST(NULL AS VARCHAR) AS coupon_raw, ondc_status AS status_raw, customer_name,
+         customer_contact AS contact_raw, buyer_np_name AS channel,
+         {r.line_shop('onboarded_date', 'provider_id')} AS shop_id, 0 AS feed, src_file, src_line
+  FROM wa_order_lines
+  UNION ALL
+  SELECT order_id, created, amount_paid_by_customer, coupon_value, coupon_value, order_status, customer_name,
+         customer_contact, 'app', shop_id, 1, src_file, src_line FROM app_orders
+),
+first_orders AS (
+  SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed, src_file, src_line) = 1
+),
+clean_orders AS (
+  SELECT order_id, {r.time('created')} AS created_at, {r.number('value_raw')} AS order_value,
+         coalesce({r.number('discount_raw')}, 0.0) AS discount, {r.number('coupon_raw')} AS coupon_value,
+         {r.status('status_raw')} AS order_status, customer_name, {r.phone('contact_raw')} AS customer_contact,
+         channel, shop_id, {r.platform('order_id')} AS platform
+  FROM first_orders
+),
+fact_orders AS (
+  SELECT c.order_id, c.created_at, CAST(c.created_at AS DATE) AS order_date, c.order_value, c.discount,
+         c.coupon_value, c.order_status, c.customer_name, c.customer_contact, c.channel, c.shop_id,
+         m.restaurant_name, c.platform, c.order_value - c.discount AS net_revenue,
+         CASE WHEN c.order_status = 'Cancelled' THEN 1 ELSE 0 END AS is_cancelled,
+         CASE WHEN coalesce(c.coupon_value, 0) > 0 THEN 1 ELSE 0 END AS has_coupon
+  FROM clean_orders c LEFT JOIN shop_map m ON c.shop_id = m.shop_id
+)"""
+
+
+def _dim_customers_sql(protect: bool) -> str:
+    from ordermesh.plans import sql_rules as r
+
+    def clean(x):
+        if not protect:
+            return r.phone(x)
+        return f"(CASE WHEN regexp_full_match({r.strip(x)}, '[0-9]{{10}}') THEN {r.strip(x)} ELSE {r.phone(x)} END)"
+
+    return f"""
+SELECT customer_contact, customer_name, platform FROM (
+  SELECT {clean('customer_contact')} AS customer_contact, customer_name, {r.platform('pos_order_id')} AS platform,
+         0 AS feed, src_file, src_line FROM wa_order_lines
+  UNION ALL
+  SELECT {clean('customer_contact')}, customer_name, 'swayo_app', 1, src_file, src_line FROM app_orders
+) WHERE customer_contact IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_contact ORDER BY feed DESC, src_file DESC, src_line DESC) = 1"""
+
+
+def _items_sql() -> str:
+    from ordermesh.plans import sql_rules as r
+
+    return f"""
+WITH wa AS (SELECT DISTINCT src_file, src_line, pos_order_id, item_name FROM wa_order_lines),
+app AS (
+  SELECT DISTINCT src_file, src_line, order_id, item_names FROM app_orders a
+  WHERE NOT EXISTS (SELECT 1 FROM wa_order_lines w WHERE w.pos_order_id IS NOT DISTINCT FROM a.order_id)
+),
+items AS (
+  SELECT pos_order_id AS order_id, item_name AS product_name FROM wa
+  UNION ALL
+  SELECT order_id, {r.strip('piece')} FROM (SELECT order_id, unnest(string_split(item_names, ',')) AS piece FROM app)
+)
+SELECT order_id, product_name, {r.platform('order_id')} AS platform FROM items
+WHERE product_name IS NOT NULL AND lower({r.strip('product_name')}) NOT IN ('', 'nan', 'none')"""
+
+
+RESTAURANT_MAP_SQL = "WITH " + _order_ctes() + "\nSELECT * FROM shop_map"
+FACT_ORDERS_SQL = "WITH " + _order_ctes() + "\nSELECT * FROM fact_orders"
+DIM_CUSTOMERS_SQL = _dim_customers_sql(False)
+DIM_CUSTOMERS_PROTECTED_SQL = _dim_customers_sql(True)
+FACT_ORDER_ITEMS_SQL = _items_sql()
