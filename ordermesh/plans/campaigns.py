@@ -218,3 +218,139 @@ def campaign_read_latency(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
     return agg.select("campaign_id", "readers", F.col("_q")[0].alias("median_read_minutes"),
                       F.col("_q")[1].alias("p90_read_minutes"))
+
+
+# Reference SQL (DuckDB, feed tables as views) for the campaign tables. Attribution is
+# stated as a plain EXISTS over the time window, the brute-force form of the bucketed match.
+def _campaign_ctes() -> str:
+    from ordermesh.config import CAMPAIGN_SUFFIXES
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.funnels import _wa_ctes
+
+    name = "regexp_replace(src_file, '(?i)\\.csv$', '')"
+    for suffix in CAMPAIGN_SUFFIXES:
+        name = f"regexp_replace({name}, {r.lit(suffix.replace('-', '[-]') + '$')}, '')"
+    name = f"regexp_replace(regexp_replace({name}, '_+', '_', 'g'), '^_+|_+$', '', 'g')"
+    return _wa_ctes() + f""",
+camp_raw AS (
+  SELECT src_file, src_line, {name} AS campaign_name, campaign_id, {r.phone('mobile_number')} AS mobile_number,
+         {r.time('sent')} AS sent_at, {r.time('delivered')} AS delivered_at, {r.time('"read"')} AS read_at,
+         CAST({r.time('scheduled_date')} AS DATE) AS sched_day, scheduled_time, pitch_response
+  FROM campaign_reports
+),
+camp AS (
+  SELECT *, strftime(CASE WHEN year(sched_day) < 2020 AND sent_at IS NOT NULL THEN CAST(sent_at AS DATE)
+                          ELSE sched_day END, '%Y-%m-%d') AS scheduled_date,
+         CASE WHEN sent_at IS NOT NULL THEN 1 ELSE 0 END AS is_sent,
+         CASE WHEN delivered_at IS NOT NULL THEN 1 ELSE 0 END AS is_delivered,
+         CASE WHEN read_at IS NOT NULL THEN 1 ELSE 0 END AS is_read
+  FROM camp_raw
+),
+camp_status AS (
+  SELECT *, CASE WHEN is_read = 1 THEN 'Read' WHEN is_delivered = 1 THEN 'Delivered'
+                 WHEN is_sent = 1 THEN 'Sent' ELSE 'Failed' END AS delivery_status FROM camp
+),
+readers AS (
+  SELECT DISTINCT campaign_id, mobile_number, read_at FROM camp
+  WHERE is_read = 1 AND mobile_number IS NOT NULL AND read_at IS NOT NULL
+),
+wa_orders AS (SELECT customer_contact, campaign_id, "timestamp" AS ts, src_file, row_id FROM fact_funnel_wa
+              WHERE action = 'ORDER')"""
+
+
+def _performance_sql(read_shift: str = "", same_campaign: bool = False, summary: bool = False) -> str:
+    from ordermesh.plans import sql_rules as r
+
+    same = "AND o.campaign_id = x.campaign_id" if same_campaign else ""
+    cols = ("campaign_name, campaign_id, read_count, orders_after_24h, conversion_rate_pct" if summary else
+            f"""campaign_name, campaign_id, scheduled_date, total_recipients, sent_count, delivered_count, read_count,
+       {r.pct_or_null('sent_count', 'total_recipients', 1)} AS sent_rate_pct,
+       {r.pct_or_null('delivered_count', 'total_recipients', 1)} AS delivered_rate_pct,
+       {r.pct_or_null('read_count', 'total_recipients', 1)} AS read_rate_pct, orders_after_24h, conversion_rate_pct""")
+    return f"""WITH {_campaign_ctes()},
+base AS (
+  SELECT campaign_name, campaign_id,
+         first(scheduled_date ORDER BY src_file, src_line) FILTER (WHERE scheduled_date IS NOT NULL) AS scheduled_date,
+         count(mobile_number) AS total_recipients, CAST(sum(is_sent) AS BIGINT) AS sent_count,
+         CAST(sum(is_delivered) AS BIGINT) AS delivered_count, CAST(sum(is_read) AS BIGINT) AS read_count
+  FROM camp GROUP BY campaign_name, campaign_id
+),
+shifted AS (SELECT campaign_id, mobile_number, read_at {read_shift} AS read_at FROM readers),
+conv AS (
+  SELECT campaign_id, count(DISTINCT mobile_number) AS n FROM shifted x
+  WHERE campaign_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM wa_orders o WHERE o.customer_contact = x.mobile_number {same}
+      AND o.ts >= x.read_at AND o.ts <= x.read_at + INTERVAL 24 HOUR)
+  GROUP BY campaign_id
+),
+perf AS (
+  SELECT b.*, CAST(coalesce(c.n, 0) AS BIGINT) AS orders_after_24h,
+         {r.pct_or_zero('coalesce(c.n, 0)', 'b.read_count', 1)} AS conversion_rate_pct
+  FROM base b LEFT JOIN conv c ON b.campaign_id = c.campaign_id
+)
+SELECT {cols} FROM perf"""
+
+
+def _campaign_reference_sql() -> dict[str, str]:
+    from ordermesh.plans import sql_rules as r
+
+    ctes = _campaign_ctes()
+    return {
+        "agg_campaign_performance": _performance_sql(),
+        "campaign_attribution_same_campaign": _performance_sql(same_campaign=True, summary=True),
+        "campaign_attribution_ist": _performance_sql(read_shift="- INTERVAL 330 MINUTE", summary=True),
+        "campaign_converters": f"""WITH {ctes},
+q AS (
+  SELECT DISTINCT x.campaign_id, x.mobile_number, o.ts, o.src_file, o.row_id FROM readers x
+  JOIN wa_orders o ON o.customer_contact = x.mobile_number AND o.ts >= x.read_at
+   AND o.ts <= x.read_at + INTERVAL 24 HOUR
+  WHERE x.campaign_id IS NOT NULL
+)
+SELECT campaign_id, mobile_number, min(ts) AS first_order_at, count(DISTINCT (src_file, row_id)) AS qualifying_orders
+FROM q GROUP BY campaign_id, mobile_number""",
+        "campaign_browse_chain": f"""WITH {ctes},
+x AS (SELECT * FROM readers WHERE campaign_id IS NOT NULL),
+marks AS (
+  SELECT x.campaign_id, x.mobile_number,
+    EXISTS (SELECT 1 FROM fact_funnel_wa e WHERE e.campaign_id = x.campaign_id AND e.customer_contact = x.mobile_number
+            AND e."timestamp" BETWEEN x.read_at AND x.read_at + INTERVAL 24 HOUR) AS browsed,
+    EXISTS (SELECT 1 FROM fact_funnel_wa e WHERE e.campaign_id = x.campaign_id AND e.customer_contact = x.mobile_number
+            AND e.action = 'ORDER' AND e."timestamp" BETWEEN x.read_at AND x.read_at + INTERVAL 24 HOUR) AS bought
+  FROM x
+),
+agg AS (
+  SELECT campaign_id, count(DISTINCT mobile_number) AS readers,
+         count(DISTINCT mobile_number) FILTER (WHERE browsed) AS browsers,
+         count(DISTINCT mobile_number) FILTER (WHERE bought) AS buyers
+  FROM marks GROUP BY campaign_id
+)
+SELECT *, {r.pct_or_null('browsers', 'readers', 1)} AS browse_rate_pct,
+       {r.pct_or_null('buyers', 'readers', 1)} AS buy_rate_pct FROM agg""",
+        "campaign_daily_delivery": f"""WITH {ctes}
+SELECT scheduled_date, delivery_status, count(*) AS recipients, count(mobile_number) AS valid_recipients,
+       count(DISTINCT campaign_id) AS campaigns FROM camp_status GROUP BY scheduled_date, delivery_status""",
+        "campaign_pitch_responses": f"""WITH {ctes},
+tot AS (SELECT campaign_name, campaign_id, count(mobile_number) AS total FROM camp GROUP BY ALL),
+rep AS (
+  SELECT campaign_name, campaign_id, lower({r.strip('pitch_response')}) AS response, count(*) AS replies,
+         count(DISTINCT mobile_number) AS repliers
+  FROM camp WHERE pitch_response IS NOT NULL AND lower({r.strip('pitch_response')}) <> '' GROUP BY ALL
+)
+SELECT rep.*, {r.pct_or_null('replies', 'tot.total', 1)} AS share_pct FROM rep
+LEFT JOIN tot ON rep.campaign_name IS NOT DISTINCT FROM tot.campaign_name
+ AND rep.campaign_id IS NOT DISTINCT FROM tot.campaign_id""",
+        "campaign_name_catalog": f"""WITH {ctes},
+f AS (
+  SELECT src_file, any_value(campaign_name) AS campaign_name,
+         list_sort(list_distinct(list(campaign_id) FILTER (WHERE campaign_id IS NOT NULL))) AS campaign_ids,
+         count(*) AS recipients,
+         first(sched ORDER BY src_line) FILTER (WHERE sched IS NOT NULL) AS first_scheduled_date
+  FROM (SELECT c.*, r.scheduled_date AS sched FROM camp c
+        JOIN campaign_reports r USING (src_file, src_line)) GROUP BY src_file
+)
+SELECT src_file, campaign_name, coalesce(campaign_ids, []) AS campaign_ids, recipients,
+       count(*) OVER (PARTITION BY campaign_name) AS files_with_name, first_scheduled_date FROM f""",
+    }
+
+
+REFERENCE_SQL = _campaign_reference_sql()

@@ -235,3 +235,126 @@ def app_funnel_timestamp_validity(app_funnel_events: DataFrame) -> DataFrame:
         "src_file", "src_line", "action", repaired.alias("event_ts"), "customer_number", "shop_id",
         "event_timestamp", F.col("event_timestamp").isNotNull().alias("is_valid_timestamp"),
     )
+
+
+# Reference SQL (DuckDB, feed tables as views) for the funnel tables; tests compare with it.
+def _app_ctes() -> str:
+    from ordermesh.plans import sql_rules as r
+
+    actions = ", ".join(r.lit(a) for a in APP_STAGES)
+    ranks = " ".join(f"WHEN {r.lit(a)} THEN {n}" for a, n in APP_STAGES.items())
+    return f"""
+app_files AS (SELECT DISTINCT src_file, regexp_replace(src_file, '_[^_]*$', '') AS series FROM app_funnel_events),
+app_newest AS (SELECT max(src_file) AS src_file FROM app_files GROUP BY series),
+app_checked AS (
+  SELECT *, {r.time("replace(event_ts, ',', '.')")} AS ts,
+         coalesce(action NOT IN ({actions}), TRUE) AS bad_action,
+         coalesce(action = 'PDP' AND shop_id = 'shop_id', FALSE) AS garbage_pdp
+  FROM app_funnel_events
+),
+app_kept AS (
+  SELECT * FROM app_checked
+  WHERE src_file IN (SELECT src_file FROM app_newest) AND ts IS NOT NULL AND NOT bad_action AND NOT garbage_pdp
+),
+fact_funnel AS (
+  SELECT src_file, action, event_ts AS timestamp_raw, customer_number, shop_id, app_version, device, ts AS "timestamp",
+         {r.phone('customer_number')} AS customer_contact, CAST(ts AS DATE) AS event_date,
+         CAST(hour(ts) AS INTEGER) AS event_hour, CAST(month(ts) AS INTEGER) AS event_month,
+         strftime(ts, '%B') AS event_month_name, strftime(ts, '%A') AS event_dow,
+         CAST(CASE action {ranks} END AS INTEGER) AS action_order, 'swayo_app' AS funnel_source,
+         row_number() OVER (PARTITION BY src_file ORDER BY src_line) - 1 AS row_id
+  FROM app_kept
+)"""
+
+
+def _wa_ctes() -> str:
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.orders import _order_ctes
+
+    actions = ", ".join(r.lit(a) for a in V6.wa_stages)
+    ranks = " ".join(f"WHEN {r.lit(a)} THEN {n}" for a, n in V6.wa_stages.items())
+    t = r.strip("timestamp_text")
+    return _order_ctes() + f""",
+wa_parsed AS (
+  SELECT *, regexp_extract({t}, '[0-9](Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', 1) AS off, {t} AS t FROM wa_funnel_events
+),
+wa_checked AS (
+  SELECT *, {r.time_text('left(t, length(t) - length(off))')} - to_minutes(CASE WHEN off IN ('', 'Z') THEN 0 ELSE
+         (CAST(substr(regexp_replace(off, '[^0-9]', '', 'g'), 1, 2) AS INTEGER) * 60
+          + CAST(substr(regexp_replace(off, '[^0-9]', '', 'g'), 3, 2) AS INTEGER))
+         * (CASE WHEN starts_with(off, '-') THEN -1 ELSE 1 END) END) AS ts,
+         coalesce(action NOT IN ({actions}), TRUE) AS bad_action
+  FROM wa_parsed
+),
+wa_kept AS (SELECT * FROM wa_checked WHERE ts IS NOT NULL AND NOT bad_action),
+fact_funnel_wa AS (
+  SELECT e.src_file, e.ts AS "timestamp", e.action, CAST(CASE e.action {ranks} END AS INTEGER) AS action_order,
+         'whatsapp' AS funnel_source, e.campaign_id, e.customer_code AS shop_code, e.shop_id,
+         coalesce(m.restaurant_name, {r.strip('e.shop_name')}) AS restaurant_name,
+         {r.phone('e.customer_number')} AS customer_contact, e.customer_name, e.misc AS wa_message,
+         CAST(e.ts AS DATE) AS event_date, CAST(hour(e.ts) AS INTEGER) AS event_hour,
+         CAST(month(e.ts) AS INTEGER) AS event_month, strftime(e.ts, '%B') AS event_month_name,
+         strftime(e.ts, '%A') AS event_dow, e.status,
+         row_number() OVER (PARTITION BY e.src_file ORDER BY e.src_line) - 1 AS row_id
+  FROM wa_kept e LEFT JOIN shop_map m ON e.shop_id = m.shop_id
+)"""
+
+
+def _conversion_sql(keep_null: bool) -> str:
+    from ordermesh.plans import sql_rules as r
+
+    where = "" if keep_null else "WHERE shop_id IS NOT NULL"
+    counts = ", ".join(f"count(*) FILTER (WHERE action = {r.lit(a)}) AS {n}" for a, n in (
+        ("PDP", "pdp_views"), ("PLP", "plp_views"), ("VIEW_CART", "cart_views"), ("CHECKOUT", "checkouts"),
+        ("ORDER", "orders_placed")))
+    return f"""WITH {_app_ctes()},
+c AS (SELECT shop_id, event_date, {counts} FROM fact_funnel {where} GROUP BY shop_id, event_date)
+SELECT *, {r.pct_or_null('cart_views', 'plp_views', 2)} AS plp_to_cart_rate,
+       {r.pct_or_null('checkouts', 'cart_views', 2)} AS cart_to_checkout_rate,
+       {r.pct_or_null('orders_placed', 'checkouts', 2)} AS checkout_to_order_rate,
+       {r.pct_or_null('orders_placed', 'plp_views', 2)} AS overall_conversion_rate FROM c"""
+
+
+def _funnel_reference_sql() -> dict[str, str]:
+    from ordermesh.plans import sql_rules as r
+
+    wa_counts = ", ".join(f"count(*) FILTER (WHERE action = {r.lit(a)}) AS {n}" for a, n in (
+        ("VIEW_CATALOG", "catalog_views"), ("TOFU", "tofu"), ("VIEW_CART", "cart_views"), ("CHECKOUT", "checkouts"),
+        ("ORDER", "orders_placed"), ("QUERY", "queries")))
+    return {
+        "fact_funnel": f"WITH {_app_ctes()} SELECT * FROM fact_funnel",
+        "agg_funnel_conversion": _conversion_sql(False),
+        "agg_funnel_conversion_keep_null_shop": _conversion_sql(True),
+        "funnel_customer_stages": f"""WITH {_app_ctes()}
+SELECT event_date, action, count(*) AS events, count(DISTINCT customer_contact) AS customers,
+       count(DISTINCT shop_id) AS shops FROM fact_funnel GROUP BY event_date, action""",
+        "app_funnel_reject_audit": f"""WITH {_app_ctes()}
+SELECT src_file, count(*) AS total_rows, count(*) FILTER (WHERE ts IS NULL) AS bad_ts,
+       count(*) FILTER (WHERE garbage_pdp) AS garbage_pdp, count(*) FILTER (WHERE bad_action) AS bad_action,
+       count(*) FILTER (WHERE ts IS NULL OR garbage_pdp OR bad_action) AS total_dropped,
+       count(*) FILTER (WHERE NOT (ts IS NULL OR garbage_pdp OR bad_action)) AS kept_rows
+FROM app_checked GROUP BY src_file""",
+        "app_funnel_timestamp_validity": f"""WITH {_app_ctes()}
+SELECT src_file, src_line, action, replace(event_ts, ',', '.') AS event_ts, customer_number, shop_id,
+       ts AS event_timestamp, ts IS NOT NULL AS is_valid_timestamp FROM app_checked""",
+        "fact_funnel_wa": f"WITH {_wa_ctes()} SELECT * FROM fact_funnel_wa",
+        "wa_funnel_conversion": f"""WITH {_wa_ctes()},
+c AS (SELECT shop_id, event_date, {wa_counts}, count(DISTINCT customer_contact) AS customers
+      FROM fact_funnel_wa WHERE shop_id IS NOT NULL GROUP BY shop_id, event_date)
+SELECT shop_id, event_date, catalog_views, tofu, cart_views, checkouts, orders_placed, queries,
+       {r.pct_or_null('cart_views', 'catalog_views', 2)} AS catalog_to_cart_rate,
+       {r.pct_or_null('checkouts', 'cart_views', 2)} AS cart_to_checkout_rate,
+       {r.pct_or_null('orders_placed', 'checkouts', 2)} AS checkout_to_order_rate,
+       {r.pct_or_null('orders_placed', 'catalog_views', 2)} AS overall_conversion_rate, customers FROM c""",
+        "wa_funnel_reject_audit": f"""WITH {_wa_ctes()}
+SELECT src_file, count(*) AS total_rows, count(*) FILTER (WHERE ts IS NULL) AS bad_ts,
+       count(*) FILTER (WHERE bad_action) AS bad_action,
+       count(*) FILTER (WHERE ts IS NULL OR bad_action) AS total_dropped,
+       count(*) FILTER (WHERE NOT (ts IS NULL OR bad_action)) AS kept_rows,
+       count(DISTINCT shop_id) FILTER (WHERE NOT (ts IS NULL OR bad_action)) AS shops,
+       count(DISTINCT {r.phone('customer_number')}) FILTER (WHERE NOT (ts IS NULL OR bad_action)) AS customers
+FROM wa_checked GROUP BY src_file""",
+    }
+
+
+REFERENCE_SQL = _funnel_reference_sql()
