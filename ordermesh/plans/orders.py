@@ -192,11 +192,15 @@ raw_orders AS (
   SELECT pos_order_id AS order_id, created, total_order_value AS value_raw, discount AS discount_raw,
          CAST(NULL AS VARCHAR) AS coupon_raw, ondc_status AS status_raw, customer_name,
          customer_contact AS contact_raw, buyer_np_name AS channel,
-         {r.line_shop('onboarded_date', 'provider_id')} AS shop_id, 0 AS feed, src_file, src_line
+         {r.line_shop('onboarded_date', 'provider_id')} AS shop_id, 0 AS feed, src_file, src_line,
+         delivery_distance AS distance_raw, logistic_provider_name AS logistics_provider,
+         logistic_provider_price AS logistics_price_raw, gf_price AS gf_price_raw, cancelled_by,
+         delivery_pincode AS pincode_raw
   FROM wa_order_lines
   UNION ALL
   SELECT order_id, created, amount_paid_by_customer, coupon_value, coupon_value, order_status, customer_name,
-         customer_contact, 'app', shop_id, 1, src_file, src_line FROM app_orders
+         customer_contact, 'app', shop_id, 1, src_file, src_line, delivery_distance, NULL, NULL, NULL, NULL,
+         delivery_pincode FROM app_orders
 ),
 first_orders AS (
   SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed, src_file, src_line) = 1
@@ -205,9 +209,16 @@ clean_orders AS (
   SELECT order_id, {r.time('created')} AS created_at, {r.number('value_raw')} AS order_value,
          coalesce({r.number('discount_raw')}, 0.0) AS discount, {r.number('coupon_raw')} AS coupon_value,
          {r.status('status_raw')} AS order_status, customer_name, {r.phone('contact_raw')} AS customer_contact,
-         channel, shop_id, {r.platform('order_id')} AS platform
+         channel, shop_id, {r.platform('order_id')} AS platform, feed, {r.number('distance_raw')} AS delivery_distance,
+         logistics_provider, {r.number('logistics_price_raw')} AS logistics_price,
+         {r.number('gf_price_raw')} AS gf_price, cancelled_by, pincode_raw
   FROM first_orders
 ),
+order_base AS (
+  SELECT c.*, CAST(c.created_at AS DATE) AS order_date, m.restaurant_name, m.seller_pincode,
+         CASE WHEN c.order_status = 'Cancelled' THEN 1 ELSE 0 END AS is_cancelled
+  FROM clean_orders c LEFT JOIN shop_map m ON c.shop_id = m.shop_id
+),
 fact_orders AS (
   SELECT c.order_id, c.created_at, CAST(c.created_at AS DATE) AS order_date, c.order_value, c.discount,
          c.coupon_value, c.order_status, c.customer_name, c.customer_contact, c.channel, c.shop_id,

@@ -247,3 +247,112 @@ def load_profile(fact_orders: DataFrame, shop_map_sourced: DataFrame, geo: DataF
         metrics(fact_wa, wa_m), metrics(dim_customers, {"rows_dim_customers": F.count(F.lit(1))}),
         metrics(items, {"rows_fact_order_items": F.count(F.lit(1))}),
     ])
+
+
+# Reference SQL (DuckDB, feed tables as views) for the audits and the order analytics.
+def _whole_text(x: str, zero_is_null: bool = False) -> str:
+    from ordermesh.plans import sql_rules as r
+
+    n = r.number(x)
+    zero = f" AND {n} <> 0" if zero_is_null else ""
+    return f"(CASE WHEN {n} = floor({n}){zero} THEN CAST(CAST({n} AS BIGINT) AS VARCHAR) END)"
+
+
+def _quality_reference_sql() -> dict[str, str]:
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.funnels import _wa_ctes
+    from ordermesh.plans.orders import _order_ctes
+
+    ctes = _order_ctes()
+    protected = (f"(CASE WHEN regexp_full_match({r.strip('raw_value')}, '[0-9]{{10}}') THEN {r.strip('raw_value')} "
+                 f"ELSE {r.phone('raw_value')} END)")
+    phone_parts = " UNION ALL ".join(
+        f"SELECT {r.lit(feed)} AS feed, {col} AS raw_value, count(*) AS lines FROM {feed} GROUP BY {col}"
+        for feed, col in PHONE_COLUMNS.items())
+    address_pin = ("nullif(regexp_extract(pincode_raw, '(^|[^A-Za-z0-9_])([0-9]{6})([^A-Za-z0-9_]|$)', 2), '')")
+    geo = f"""{ctes},
+geo AS (
+  SELECT order_id, platform, restaurant_name, {_whole_text('seller_pincode')} AS restaurant_pincode, customer_contact,
+         CASE WHEN feed = 0 THEN {address_pin} ELSE {_whole_text('pincode_raw', True)} END AS customer_pincode,
+         CASE WHEN feed = 0 THEN nullif({r.strip('pincode_raw')}, 'nan') END AS delivery_address,
+         delivery_distance, order_date
+  FROM order_base
+)"""
+
+    def audit(feed, table, id_col, value_col):
+        return f"""SELECT {r.lit(feed)} AS feed, src_file, count(*) AS lines, any_value(n) - count(*) AS repeated_lines,
+       count(*) FILTER (WHERE {id_col} IS NULL) AS null_order_id,
+       count(*) FILTER (WHERE {r.time('created')} IS NULL) AS bad_created,
+       count(*) FILTER (WHERE {r.number(value_col)} IS NULL) AS bad_value,
+       count(*) FILTER (WHERE {r.phone('customer_contact')} IS NULL) AS bad_phone
+FROM (SELECT DISTINCT ON (src_file, src_line) *, count(*) OVER (PARTITION BY src_file) AS n FROM {table})
+GROUP BY src_file"""
+
+    month = "CAST(month(created_at) AS INTEGER)"
+    return {
+        "phone_cleaning_audit": f"""WITH c AS ({phone_parts})
+SELECT feed, raw_value, {r.phone('raw_value')} AS clean_phone, {protected} AS clean_phone_protected, lines FROM c""",
+        "order_line_quality": audit("wa", "wa_order_lines", "pos_order_id", "total_order_value")
+        + " UNION ALL " + audit("app", "app_orders", "order_id", "amount_paid_by_customer"),
+        "fact_order_geo": f"WITH {geo} SELECT * FROM geo",
+        "pincode_demand": f"""WITH {geo}
+SELECT customer_pincode, order_date, count(*) AS orders, count(DISTINCT platform) AS platforms,
+       avg(delivery_distance) AS avg_distance FROM geo WHERE customer_pincode IS NOT NULL GROUP BY ALL""",
+        "restaurant_reach": f"""WITH {geo}
+SELECT restaurant_name, restaurant_pincode, customer_pincode, count(*) AS orders,
+       avg(delivery_distance) AS avg_distance, max(delivery_distance) AS max_distance FROM geo
+WHERE restaurant_pincode IS NOT NULL AND customer_pincode IS NOT NULL GROUP BY ALL""",
+        "dim_restaurants": f"""WITH {ctes}
+SELECT shop_id, restaurant_name, city,
+       (CASE WHEN {r.number('seller_pincode')} = floor({r.number('seller_pincode')})
+             THEN CAST({r.number('seller_pincode')} AS BIGINT) END) AS seller_pincode,
+       restaurant_name AS seller_name FROM shop_map""",
+        "platform_monthly": f"""WITH {ctes},
+a AS (SELECT platform, CAST(year(created_at) AS INTEGER) AS order_year, {month} AS order_month,
+        CAST(coalesce(sum(CAST(order_value AS DECIMAL(38,6))), 0) AS DOUBLE) AS gmv, count(order_id) AS order_count,
+        CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_count,
+        count(DISTINCT customer_contact) AS customers FROM fact_orders GROUP BY ALL)
+SELECT platform, order_year, order_month,
+       CASE WHEN order_month IS NOT NULL THEN strftime(make_date(2000, order_month, 1), '%B') END AS order_month_name,
+       gmv, order_count, cancelled_count, {r.pct_at_least_one('cancelled_count', 'order_count', 2)} AS cancellation_rate,
+       customers FROM a""",
+        "hourly_order_profile": f"""WITH {ctes}
+SELECT platform, strftime(created_at, '%A') AS order_dow, CAST(hour(created_at) AS INTEGER) AS order_hour,
+       count(order_id) AS order_count, CAST(coalesce(sum(CAST(order_value AS DECIMAL(38,6))), 0) AS DOUBLE) AS gmv,
+       CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_count,
+       count(DISTINCT (isoyear(created_at), weekofyear(created_at))) AS order_week_count
+FROM fact_orders WHERE created_at IS NOT NULL GROUP BY ALL""",
+        "cancellations_by_party": f"""WITH {ctes},
+a AS (SELECT platform, lower({r.strip('cancelled_by')}) AS party, count(*) AS cancelled_orders,
+        CAST(coalesce(sum(CAST(order_value AS DECIMAL(38,6))), 0) AS DOUBLE) AS gmv_lost
+      FROM order_base WHERE is_cancelled = 1 GROUP BY ALL)
+SELECT *, {r.half_even('CAST(cancelled_orders AS DOUBLE) / sum(cancelled_orders) OVER (PARTITION BY platform) * 100', 2)}
+       AS share_pct FROM a""",
+        "logistics_daily": f"""WITH {ctes}
+SELECT logistics_provider, order_date, count(order_id) AS orders,
+       CAST(coalesce(sum(CAST(logistics_price AS DECIMAL(38,6))), 0) AS DOUBLE) AS logistics_cost,
+       CAST(coalesce(sum(CAST(gf_price AS DECIMAL(38,6))), 0) AS DOUBLE) AS gf_cost,
+       CAST(sum(CAST(delivery_distance AS DECIMAL(38,6))) AS DOUBLE) / nullif(count(delivery_distance), 0) AS avg_distance
+FROM order_base WHERE feed = 0 GROUP BY ALL""",
+        "order_line_conflicts": """WITH l AS (SELECT DISTINCT ON (src_file, src_line) * FROM wa_order_lines WHERE pos_order_id IS NOT NULL),
+a AS (SELECT pos_order_id, count(*) AS lines,
+        count(DISTINCT coalesce(total_order_value, chr(0))) AS value_variants,
+        count(DISTINCT coalesce(created, chr(0))) AS created_variants,
+        count(DISTINCT coalesce(ondc_status, chr(0))) AS status_variants,
+        count(DISTINCT coalesce(provider_id, chr(0))) AS shop_variants,
+        count(DISTINCT coalesce(seller_name, chr(0))) AS seller_variants,
+        first(total_order_value ORDER BY src_file, src_line) AS first_value
+      FROM l GROUP BY pos_order_id)
+SELECT * FROM a WHERE value_variants > 1 OR created_variants > 1 OR status_variants > 1 OR shop_variants > 1
+   OR seller_variants > 1""",
+        "wa_message_counts": f"""WITH {_wa_ctes()}
+SELECT lower({r.strip('wa_message')}) AS message, count(*) AS "rows", count(DISTINCT customer_contact) AS customers,
+       count(DISTINCT shop_id) AS shops FROM fact_funnel_wa
+WHERE wa_message IS NOT NULL AND lower({r.strip('wa_message')}) <> '' GROUP BY 1""",
+        "shop_master_clean": f"""SELECT {r.strip('shop_id')} AS shop_id, {r.strip('restaurant_name')} AS restaurant_name
+FROM shop_master WHERE shop_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {r.strip('shop_id')} ORDER BY src_line) = 1""",
+    }
+
+
+REFERENCE_SQL = _quality_reference_sql()
