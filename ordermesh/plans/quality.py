@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.functions import (
@@ -86,29 +86,43 @@ def repeated_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
     return union_by_name(parts)
 
 
-def export_prefixes(events: DataFrame) -> DataFrame:
+def export_prefixes(events: DataFrame, block_size: int = 1 << 12) -> DataFrame:
     """For each export, a longer export whose first lines equal all of its lines, in order.
 
-    Rows are matched on line number and content (every column except the file name), so
-    only exports that share content at the same line ever meet; no pair of exports is
-    compared wholesale.
+    Every line gets a positional fingerprint (two independent 64-bit hashes of its line
+    number and content), and every line of every file the running sum of the fingerprints
+    up to it, computed with per-block prefix sums so no task holds a whole file. Export A is
+    a prefix of B exactly when B's running sum at A's last line equals A's total, so one join
+    of the line table with a one-row-per-export table finds all prefix relations without
+    comparing exports line by line.
     """
     content = [c for c in events.columns if c not in LINE]
-    rows = events.select("src_file", "src_line", *content).dropDuplicates(["src_file", "src_line"]) \
-        .withColumn("_h", F.xxhash64(*content))
-    sizes = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("_lines"), F.max("src_line").alias("_top"))
-    a = rows.alias("a")
-    b = rows.alias("b")
-    same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in content])
-    pairs = a.join(b, (F.col("a.src_line") == F.col("b.src_line")) & (F.col("a._h") == F.col("b._h"))
-                   & (F.col("a.src_file") != F.col("b.src_file")) & same) \
-        .groupBy(F.col("a.src_file").alias("src_file"), F.col("b.src_file").alias("other")) \
-        .agg(F.count(F.lit(1)).alias("_matched"))
-    sa = sizes.select(F.col("src_file"), F.col("_lines").alias("_la"), F.col("_top").alias("_ta"))
-    sb = sizes.select(F.col("src_file").alias("other"), F.col("_lines").alias("_lb"))
-    full = pairs.join(sa, "src_file").join(sb, "other") \
-        .where((F.col("_matched") == F.col("_la")) & (F.col("_ta") == F.col("_la")) & (F.col("_lb") > F.col("_la")))
-    return full.groupBy("src_file").agg(F.min("other").alias("prefix_of"))
+    rows = events.select("src_file", "src_line", *content).dropDuplicates(list(LINE))
+    h1 = F.xxhash64("src_line", *content).cast("decimal(20,0)")
+    h2 = F.hash("src_line", *content).cast("decimal(20,0)") * F.lit(4294967311).cast("decimal(20,0)") \
+        + F.xxhash64(F.lit("salt"), "src_line", *content).cast("decimal(20,0)")
+    blocked = rows.select("src_file", "src_line", h1.alias("_h1"), h2.alias("_h2"),
+                          F.floor(F.col("src_line") / block_size).alias("_blk"))
+    sums = blocked.groupBy("src_file", "_blk").agg(F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"))
+    before = Window.partitionBy("src_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("src_file", "_blk", F.coalesce(F.sum("_s1").over(before), F.lit(0)).alias("_o1"),
+                          F.coalesce(F.sum("_s2").over(before), F.lit(0)).alias("_o2"))
+    within = Window.partitionBy("src_file", "_blk").orderBy("src_line").rowsBetween(Window.unboundedPreceding, 0)
+    running = blocked.join(offsets, ["src_file", "_blk"]).select(
+        "src_file", "src_line",
+        (F.col("_o1") + F.sum("_h1").over(within)).alias("_p1"),
+        (F.col("_o2") + F.sum("_h2").over(within)).alias("_p2"))
+    sizes = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("_n"), F.max("src_line").alias("_top"))
+    # Whole-export fingerprints, only for exports whose lines run 1..n without gaps.
+    totals = running.join(sizes, "src_file").where(
+        (F.col("src_line") == F.col("_n")) & (F.col("_top") == F.col("_n"))
+    ).select(F.col("src_file").alias("_a"), F.col("_n").alias("_na"), F.col("_p1").alias("_f1"),
+             F.col("_p2").alias("_f2"))
+    longer = running.join(sizes.select("src_file", "_n"), "src_file")
+    hits = longer.join(totals, (longer["src_line"] == totals["_na"]) & (longer["_p1"] == totals["_f1"])
+                       & (longer["_p2"] == totals["_f2"]) & (longer["src_file"] != totals["_a"])
+                       & (longer["_n"] > totals["_na"]))
+    return hits.groupBy(F.col("_a").alias("src_file")).agg(F.min("src_file").alias("prefix_of"))
 
 
 def unmatched_shop_ids(wa_order_lines: DataFrame, app_orders: DataFrame, wa_funnel_events: DataFrame,

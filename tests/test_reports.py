@@ -111,3 +111,18 @@ def test_order_line_quality_counts_lines(spark, root):
     total = lines.where("feed = 'wa'").agg(F.sum("lines"), F.sum("repeated_lines")).first()
     assert total[0] == wa.dropDuplicates(["src_file", "src_line"]).count()
     assert total[0] + total[1] == wa.count()
+
+
+def test_prefix_chain_and_near_misses(spark):
+    from ordermesh.plans.quality import export_prefixes
+
+    def export(name, actions):
+        return [(a, f"2026-01-01 00:00:{i:02d}", name, i + 1) for i, a in enumerate(actions)]
+
+    base = ["PDP", "PLP", "ORDER", None, "PDP"]
+    rows = (export("s_a.csv", base[:2]) + export("s_b.csv", base[:4]) + export("s_c.csv", base)
+            + export("s_d.csv", ["PDP", "PLP", "CHECKOUT", None, "PDP", "PDP"])  # differs at line 3
+            + [("PDP", "2026-01-01 00:00:00", "s_gap.csv", 1), ("PLP", "2026-01-01 00:00:01", "s_gap.csv", 3)])
+    df = spark.createDataFrame(rows, "action string, event_ts string, src_file string, src_line long")
+    got = {r.src_file: r.prefix_of for r in export_prefixes(df, block_size=2).collect()}
+    assert got == {"s_a.csv": "s_b.csv", "s_b.csv": "s_c.csv"}
