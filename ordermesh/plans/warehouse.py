@@ -84,11 +84,24 @@ class WarehouseRun:
 
     # -- landing ---------------------------------------------------------------------------
     def _new_lines(self, feed: str) -> DataFrame:
+        """Delivered lines not landed before.
+
+        A small index of landed file names keeps the common case cheap: lines of files never
+        seen are new as a whole, and only re-sent files are checked line by line against their
+        own landed lines.
+        """
         delivered = distinct_lines(self._delivered[feed])
         if feed in ORDER_FEEDS:
             delivered = delivered.withColumn(BUCKET, order_bucket(ORDER_FEEDS[feed], self.buckets))
         landed = self.raw.read(feed)
-        if landed is not None:
+        index = self.raw.read(f"{feed}_files")
+        if landed is not None and index is not None:
+            seen = delivered.select("src_file").distinct().join(index, "src_file", "left_semi")
+            fresh = delivered.join(seen, "src_file", "left_anti")
+            resent = delivered.join(seen, "src_file", "left_semi")
+            old = landed.select(*LINE).join(seen, "src_file", "left_semi")
+            delivered = fresh.unionByName(resent.join(old, list(LINE), "left_anti"))
+        elif landed is not None:
             delivered = delivered.join(landed.select(*LINE), list(LINE), "left_anti")
         return cut_lineage(delivered, f"new-{feed}")
 
@@ -130,6 +143,9 @@ class WarehouseRun:
             self._write_aggregates()
 
         for feed in self.active:
+            # The file index first: after a crash between the two writes, a rerun still checks
+            # those files line by line instead of landing their lines again.
+            self.raw.append(f"{feed}_files", new[feed].select("src_file").distinct())
             self.raw.append(feed, new[feed], [BUCKET] if feed in ORDER_FEEDS else None)
         if not report:
             return None
