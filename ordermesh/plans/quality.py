@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermesh.functions import (
     clean_phone, line_shop_id, lower_strip, parse_number, parse_time, strip,
 )
+from ordermesh.config import APP_STAGES as APP_RANKS
 from ordermesh.operators.dedup import keep_first
 from ordermesh.operators.joins import union_by_name
 from ordermesh.operators.measures import count_where
@@ -369,4 +370,93 @@ QUALIFY row_number() OVER (PARTITION BY {r.strip('shop_id')} ORDER BY src_line)
     }
 
 
-REFERENCE_SQL = _quality_reference_sql()
+def _more_reference_sql() -> dict[str, str]:
+    from ordermesh.config import NULL_TOKENS
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.funnels import _app_ctes, _wa_ctes
+    from ordermesh.plans.orders import _order_ctes, _items_sql
+
+    tokens = ", ".join(r.lit(t) for t in NULL_TOKENS)
+    text_cols = list(FEED_COLUMNS["wa_order_lines"])
+    conform = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}" for c in text_cols)
+    return {
+        "conform_order_lines": f"""SELECT {conform}, src_file, src_line
+FROM (SELECT DISTINCT ON (src_file, src_line) * FROM wa_order_lines)""",
+        "item_popularity": f"""WITH items AS ({_items_sql()})
+SELECT platform, {r.strip('product_name')} AS product, count(*) AS item_rows, count(DISTINCT order_id) AS orders
+FROM items GROUP BY ALL""",
+        "shop_day_scorecard": f"""WITH {_order_ctes()}, {_app_ctes()},
+o AS (SELECT shop_id, order_date AS day, count(order_id) AS orders,
+        CAST(coalesce(sum(CAST(order_value AS DECIMAL(38,6))), 0) AS DOUBLE) AS gmv,
+        CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_count
+      FROM fact_orders WHERE shop_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+f AS (SELECT shop_id, event_date AS day, count(*) FILTER (WHERE action = 'PDP') AS pdp_views,
+        count(*) FILTER (WHERE action = 'VIEW_CART') AS cart_views,
+        count(*) FILTER (WHERE action = 'ORDER') AS funnel_orders
+      FROM fact_funnel WHERE shop_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(o.shop_id, f.shop_id) AS shop_id, coalesce(o.day, f.day) AS day, coalesce(o.orders, 0) AS orders,
+       coalesce(o.gmv, 0.0) AS gmv, coalesce(o.cancelled_count, 0) AS cancelled_count,
+       coalesce(f.pdp_views, 0) AS pdp_views, coalesce(f.cart_views, 0) AS cart_views,
+       coalesce(f.funnel_orders, 0) AS funnel_orders
+FROM o FULL JOIN f ON o.shop_id = f.shop_id AND o.day = f.day""",
+        "order_feed_overlap": f"""WITH w AS (SELECT DISTINCT ON (src_file, src_line) * FROM wa_order_lines WHERE pos_order_id IS NOT NULL),
+a AS (SELECT DISTINCT ON (src_file, src_line) * FROM app_orders WHERE order_id IS NOT NULL),
+wg AS (SELECT pos_order_id AS order_id, count(*) AS wa_lines,
+         first(total_order_value ORDER BY src_file, src_line) AS wv, first(created ORDER BY src_file, src_line) AS wc
+       FROM w GROUP BY 1),
+ag AS (SELECT order_id, count(*) AS app_rows, first(amount_paid_by_customer ORDER BY src_file, src_line) AS av,
+         first(created ORDER BY src_file, src_line) AS ac FROM a GROUP BY 1)
+SELECT order_id, wa_lines, app_rows, {r.number('wv')} AS wa_value, {r.number('av')} AS app_value,
+       {r.time('wc')} AS wa_created, {r.time('ac')} AS app_created FROM wg JOIN ag USING (order_id)""",
+        "shop_name_variants": f"""WITH s AS (
+  SELECT {r.strip('provider_id')} AS shop_id, 'wa_order_lines' AS source, {r.strip('seller_name')} AS name,
+         src_file || chr(1) || CAST(src_line AS VARCHAR) AS line FROM wa_order_lines
+  UNION ALL SELECT {r.strip('shop_id')}, 'app_orders', {r.strip('restaurant_name')},
+         src_file || chr(1) || CAST(src_line AS VARCHAR) FROM app_orders
+  UNION ALL SELECT {r.strip('shop_id')}, 'wa_funnel_events', {r.strip('shop_name')},
+         src_file || chr(1) || CAST(src_line AS VARCHAR) FROM wa_funnel_events
+  UNION ALL SELECT {r.strip('shop_id')}, 'shop_master', {r.strip('restaurant_name')}, CAST(src_line AS VARCHAR)
+         FROM shop_master)
+SELECT shop_id, source, name, count(DISTINCT line) AS lines FROM s
+WHERE shop_id IS NOT NULL AND name IS NOT NULL GROUP BY ALL""",
+        "unmatched_shop_ids": f"""WITH {_order_ctes()},
+used AS (
+  SELECT 'wa' AS feed, {r.line_shop('onboarded_date', 'provider_id')} AS shop_id
+  FROM (SELECT DISTINCT ON (src_file, src_line) * FROM wa_order_lines)
+  UNION ALL SELECT 'app', shop_id FROM (SELECT DISTINCT ON (src_file, src_line) * FROM app_orders)
+  UNION ALL SELECT 'wa_funnel', shop_id FROM (SELECT DISTINCT ON (src_file, src_line) * FROM wa_funnel_events)
+),
+miss AS (SELECT feed, shop_id, count(*) AS lines FROM used
+         WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM shop_map) GROUP BY ALL)
+SELECT feed, shop_id, lines,
+       CASE WHEN {r.strip('shop_id')} IN (SELECT shop_id FROM shop_map) THEN 1 ELSE 0 END AS trimmed_match FROM miss""",
+        "dim_restaurants_lookup": f"""WITH m AS (
+  SELECT {r.strip('shop_id')} AS shop_id, {r.strip('restaurant_name')} AS restaurant_name, 0 AS rk, '' AS f, src_line
+  FROM shop_master WHERE shop_id IS NOT NULL
+  UNION ALL
+  SELECT {r.strip('shop_id')}, restaurant_name, 1, src_file, src_line FROM app_orders WHERE {r.strip('shop_id')} IS NOT NULL
+),
+shops AS (SELECT shop_id, restaurant_name FROM m QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY rk, f, src_line) = 1),
+meta AS (SELECT {r.strip('provider_id')} AS shop_id, seller_name, seller_city AS city, seller_pincode AS pincode
+         FROM wa_order_lines WHERE {r.strip('provider_id')} IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY {r.strip('provider_id')} ORDER BY src_file, src_line) = 1)
+SELECT s.shop_id, s.restaurant_name, meta.seller_name, meta.city, meta.pincode FROM shops s LEFT JOIN meta USING (shop_id)""",
+        "funnel_high_water_load": f"""WITH {_app_ctes()},
+checked AS (
+  SELECT *, regexp_replace(src_file, '_[^_]*$', '') AS series FROM app_checked
+  WHERE ts IS NOT NULL AND NOT bad_action AND NOT garbage_pdp
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY src_line) - 1 AS row_id FROM checked),
+tops AS (SELECT f.series, f.src_file, max(n.row_id) AS top FROM app_files f
+         LEFT JOIN numbered n ON n.src_file = f.src_file GROUP BY ALL),
+marks AS (SELECT series, src_file, coalesce(max(top) OVER (PARTITION BY series ORDER BY src_file
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS mark FROM tops)
+SELECT n.src_file, n.action, n.event_ts AS timestamp_raw, n.customer_number, n.shop_id, n.ts AS "timestamp",
+       {r.phone('n.customer_number')} AS customer_contact, CAST(n.ts AS DATE) AS event_date,
+       CAST(CASE n.action {" ".join(f"WHEN {r.lit(a)} THEN {k}" for a, k in APP_RANKS.items())} END AS INTEGER)
+       AS action_order, n.row_id
+FROM numbered n JOIN marks m ON n.src_file = m.src_file WHERE n.row_id > m.mark""",
+    }
+
+
+REFERENCE_SQL = {**_quality_reference_sql(), **_more_reference_sql()}
