@@ -163,14 +163,25 @@ def customer_rows(wa_order_lines: DataFrame, app_orders: DataFrame, options: Opt
     return wa.unionByName(app)
 
 
-def dim_customers(wa_order_lines: DataFrame, app_orders: DataFrame, options: Options = V6) -> DataFrame:
-    """One row per clean phone: the last row in feed-then-file order, so app rows win."""
+def customers_positioned(wa_order_lines: DataFrame, app_orders: DataFrame, options: Options = V6,
+                         stored: DataFrame | None = None) -> DataFrame:
+    """The winning row per clean phone with its position (feed, src_file, src_line).
+
+    As with the shop lookup, stored winners merge with new lines: the last row of (stored
+    winners + new lines) is the last row over all lines.
+    """
     rows = customer_rows(wa_order_lines, app_orders, options).withColumn(
         "customer_contact", clean_phone("customer_contact", options.protect_ten_digits)
     ).where(F.col("customer_contact").isNotNull())
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*rows.columns))
     return keep_last(rows, ["customer_contact"], ["feed", "src_file", "src_line"],
-                     columns=["feed", "src_file", "src_line", "customer_name", "platform"]) \
-        .select(*DIM_CUSTOMERS_COLUMNS)
+                     columns=["feed", "src_file", "src_line", "customer_name", "platform"])
+
+
+def dim_customers(wa_order_lines: DataFrame, app_orders: DataFrame, options: Options = V6) -> DataFrame:
+    """One row per clean phone: the last row in feed-then-file order, so app rows win."""
+    return customers_positioned(wa_order_lines, app_orders, options).select(*DIM_CUSTOMERS_COLUMNS)
 
 
 # Reference SQL (DuckDB, feed tables as views) stating what the order tables hold; the tests

@@ -18,6 +18,10 @@ def restaurant_map_sourced(wa_order_lines: DataFrame, app_orders: DataFrame) ->
     app orders add shops absent there, with null city and pincode. Padded variants of an
     id merge into one shop.
     """
+    return restaurant_map_positioned(wa_order_lines, app_orders).select(*RESTAURANT_MAP_COLUMNS, "from_app")
+
+
+def _candidates(wa_order_lines: DataFrame, app_orders: DataFrame) -> DataFrame:
     wa = wa_order_lines.select(
         strip("provider_id").alias("shop_id"),
         strip("seller_name").alias("restaurant_name"),
@@ -35,9 +39,22 @@ def restaurant_map_sourced(wa_order_lines: DataFrame, app_orders: DataFrame) ->
         "src_file", "src_line",
     )
     both = wa.unionByName(app).where(F.col("shop_id").isNotNull() & F.col("restaurant_name").isNotNull())
+    return both
+
+
+def restaurant_map_positioned(wa_order_lines: DataFrame, app_orders: DataFrame,
+                              stored: DataFrame | None = None) -> DataFrame:
+    """The winning row per shop with its position (from_app, src_file, src_line).
+
+    Keeping the position makes the lookup mergeable: the lookup over old and new lines is the
+    first row of (stored winners + new candidate lines), so an incremental run never rescans
+    the lines it has already seen.
+    """
+    both = _candidates(wa_order_lines, app_orders)
+    if stored is not None:
+        both = both.unionByName(stored.select(*both.columns))
     return keep_first(both, ["shop_id"], ["from_app", "src_file", "src_line"],
-                      columns=["from_app", "src_file", "src_line"] + RESTAURANT_MAP_COLUMNS[1:]) \
-        .select(*RESTAURANT_MAP_COLUMNS, "from_app")
+                      columns=["from_app", "src_file", "src_line"] + RESTAURANT_MAP_COLUMNS[1:])
 
 
 def restaurant_map(wa_order_lines: DataFrame, app_orders: DataFrame) -> DataFrame:

@@ -41,6 +41,9 @@ TABLES = [
 ORDER_FEEDS = {"wa_order_lines": "pos_order_id", "app_orders": "order_id"}
 EVENT_FEEDS = ("app_funnel_events", "wa_funnel_events", "campaign_reports")
 BUCKET = "order_bucket"
+# Stored winners (with their file positions) of the shop lookup and the customer dimension.
+SHOP_POSITIONS = "_restaurant_map_positions"
+CUSTOMER_POSITIONS = "_customer_positions"
 
 
 def order_bucket(order_id, buckets: int) -> F.Column:
@@ -120,8 +123,10 @@ class WarehouseRun:
 
         shop_map = changed_shops = dim_rest = None
         if self.parts & {"orders", "funnel_wa", "dimensions"}:
-            wa_all, app_all = every["wa_order_lines"], every["app_orders"]
-            shop_map = cut_lineage(shops.restaurant_map(wa_all, app_all), "restaurant-map")
+            # Merge the stored winners with the new lines only; no rescan of landed lines.
+            positions = cut_lineage(shops.restaurant_map_positioned(
+                new["wa_order_lines"], new["app_orders"], self.tables.read(SHOP_POSITIONS)), "restaurant-map")
+            shop_map = positions.select(*shops.RESTAURANT_MAP_COLUMNS)
             dim_rest = shops.dim_restaurants(shop_map)
             changed_shops = self._changed_shops(dim_rest)
 
@@ -136,9 +141,13 @@ class WarehouseRun:
         if dim_rest is not None:
             # The stored lookup is also what the next run compares against to find changed shops.
             self.tables.replace("dim_restaurants", dim_rest)
+            self.tables.replace(SHOP_POSITIONS, positions)
         if "dimensions" in self.parts:
-            self.tables.replace("dim_customers", orders.dim_customers(
-                every["wa_order_lines"], every["app_orders"], self.options))
+            customers = cut_lineage(orders.customers_positioned(
+                new["wa_order_lines"], new["app_orders"], self.options, self.tables.read(CUSTOMER_POSITIONS)),
+                "customers")
+            self.tables.replace("dim_customers", customers.select(*orders.DIM_CUSTOMERS_COLUMNS))
+            self.tables.replace(CUSTOMER_POSITIONS, customers)
         if "aggregates" in self.parts:
             self._write_aggregates()
 
@@ -164,23 +173,44 @@ class WarehouseRun:
 
     # -- facts -----------------------------------------------------------------------------
     def _write_orders(self, new, every, shop_map, changed_shops) -> None:
-        ids = new["wa_order_lines"].select(BUCKET).unionByName(new["app_orders"].select(BUCKET))
-        stored_orders = self.tables.read("fact_orders")
-        if stored_orders is not None:
-            moved = stored_orders.join(changed_shops, "shop_id", "left_semi").select(BUCKET)
-            ids = ids.unionByName(moved)
-        affected = cut_lineage(ids.distinct(), "order-buckets")
-        wa = every["wa_order_lines"].join(affected, BUCKET, "left_semi")
-        app = every["app_orders"].join(affected, BUCKET, "left_semi")
-        base = cut_lineage(orders.order_base(wa, app, shop_map, self.options)
-                           .withColumn(BUCKET, order_bucket("order_id", self.buckets)), "order-base")
-        self.tables.overwrite_partitions(
-            "fact_orders", base.select(*orders.FACT_ORDERS_COLUMNS, BUCKET), [BUCKET])
-        self.tables.overwrite_partitions(
-            "fact_order_geo", orders.fact_order_geo(base).withColumn(BUCKET, order_bucket("order_id", self.buckets)),
-            [BUCKET])
-        items = orders.fact_order_items(wa, app, self.options).withColumn(BUCKET, order_bucket("order_id", self.buckets))
-        self.tables.overwrite_partitions("fact_order_items", items, [BUCKET])
+        """Order facts: rewrite buckets that hold a stored order touched by this run, append the rest.
+
+        A bucket is rewritten (from all its lines) when a new line carries an order id that is
+        already stored, or a stored order belongs to a shop whose lookup entry changed. Every
+        other new order is new as a whole and is appended from the new lines alone, so a run
+        over fresh orders never reads the landed history.
+        """
+        ids = new["wa_order_lines"].select(F.col("pos_order_id").alias("_id"), BUCKET).unionByName(
+            new["app_orders"].select(F.col("order_id").alias("_id"), BUCKET)).distinct()
+        stored = self.tables.read("fact_orders")
+        if stored is None:
+            touched = ids.select(BUCKET).limit(0)
+        else:
+            known = stored.select(F.col("order_id").alias("_sid"), F.col(BUCKET).alias("_sb"))
+            again = ids.join(known, ids["_id"].eqNullSafe(known["_sid"]) & (ids[BUCKET] == known["_sb"]),
+                             "left_semi").select(BUCKET)
+            moved = stored.join(changed_shops, "shop_id", "left_semi").select(BUCKET)
+            touched = again.unionByName(moved)
+        touched = cut_lineage(touched.distinct(), "order-buckets")
+
+        def facts(wa, app):
+            base = orders.order_base(wa, app, shop_map, self.options) \
+                .withColumn(BUCKET, order_bucket("order_id", self.buckets))
+            base = cut_lineage(base, "order-base")
+            items = orders.fact_order_items(wa, app, self.options) \
+                .withColumn(BUCKET, order_bucket("order_id", self.buckets))
+            geo = orders.fact_order_geo(base).withColumn(BUCKET, order_bucket("order_id", self.buckets))
+            return base.select(*orders.FACT_ORDERS_COLUMNS, BUCKET), items, geo
+
+        if not touched.isEmpty():
+            wa = every["wa_order_lines"].join(touched, BUCKET, "left_semi")
+            app = every["app_orders"].join(touched, BUCKET, "left_semi")
+            for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
+                self.tables.overwrite_partitions(name, df, [BUCKET])
+        wa = new["wa_order_lines"].join(touched, BUCKET, "left_anti")
+        app = new["app_orders"].join(touched, BUCKET, "left_anti")
+        for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
+            self.tables.append(name, df, [BUCKET])
 
     def _write_app_funnel(self, new) -> None:
         stored = self.tables.read("fact_funnel")
