@@ -140,14 +140,14 @@ class WarehouseRun:
             self._write_campaigns(new, every)
         if dim_rest is not None:
             # The stored lookup is also what the next run compares against to find changed shops.
-            self.tables.replace("dim_restaurants", dim_rest)
-            self.tables.replace(SHOP_POSITIONS, positions)
+            self.tables.replace("dim_restaurants", dim_rest, staged=True)
+            self.tables.replace(SHOP_POSITIONS, positions, staged=True)
         if "dimensions" in self.parts:
             customers = cut_lineage(orders.customers_positioned(
                 new["wa_order_lines"], new["app_orders"], self.options, self.tables.read(CUSTOMER_POSITIONS)),
                 "customers")
-            self.tables.replace("dim_customers", customers.select(*orders.DIM_CUSTOMERS_COLUMNS))
-            self.tables.replace(CUSTOMER_POSITIONS, customers)
+            self.tables.replace("dim_customers", customers.select(*orders.DIM_CUSTOMERS_COLUMNS), staged=True)
+            self.tables.replace(CUSTOMER_POSITIONS, customers, staged=True)
         if "aggregates" in self.parts:
             self._write_aggregates()
 

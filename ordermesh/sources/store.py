@@ -41,9 +41,13 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame) -> bool:
-        """Replace the table with ``df``; an empty result leaves the stored table in place."""
-        staged = cut_lineage(df, name)
+    def replace(self, name: str, df: DataFrame, staged: bool = False) -> bool:
+        """Replace the table with ``df``; an empty result leaves the stored table in place.
+
+        ``staged=True`` says ``df`` already reads only from a written copy (not from this
+        table), so it is not copied again before the overwrite.
+        """
+        staged = df if staged else cut_lineage(df, name)
         if staged.isEmpty():
             return False
         staged.write.mode("overwrite").parquet(self.path(name))
