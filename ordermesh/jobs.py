@@ -71,6 +71,12 @@ class Warehouse:
         return self._get("funnel_wa", lambda: funnels.fact_funnel_wa(
             self.feeds.wa_funnel_events, self.restaurant_map, self.options))
 
+    @property
+    def wa_events(self) -> DataFrame:
+        """WhatsApp funnel events without row numbers, for time-window matching."""
+        return self._get("wa_events", lambda: funnels.fact_funnel_wa(
+            self.feeds.wa_funnel_events, self.restaurant_map, self.options, with_row_id=False))
+
     @property
     def campaign_lines(self) -> DataFrame:
         return self._get("camp", lambda: campaigns.campaign_lines(self.feeds.campaign_reports, options=self.options))
@@ -184,7 +190,7 @@ def agg_funnel_conversion_keep_null_shop(spark: SparkSession, root: str) -> Data
 
 
 def wa_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return funnels.wa_funnel_conversion(Warehouse(spark, root).fact_funnel_wa)
+    return funnels.wa_funnel_conversion(Warehouse(spark, root).wa_events)
 
 
 def funnel_customer_stages(spark: SparkSession, root: str) -> DataFrame:
@@ -214,17 +220,17 @@ def fact_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return campaigns.agg_campaign_performance(w.campaign_lines, w.fact_funnel_wa)
+    return campaigns.agg_campaign_performance(w.campaign_lines, w.wa_events)
 
 
 def campaign_attribution_same_campaign(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return campaigns.attribution_summary(w.campaign_lines, w.fact_funnel_wa, Options(match_campaign_id=True))
+    return campaigns.attribution_summary(w.campaign_lines, w.wa_events, Options(match_campaign_id=True))
 
 
 def campaign_attribution_ist(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return campaigns.attribution_summary(w.campaign_lines, w.fact_funnel_wa,
+    return campaigns.attribution_summary(w.campaign_lines, w.wa_events,
                                          Options(campaign_utc_offset=CAMPAIGN_LOCAL_OFFSET))
 
 
@@ -235,7 +241,7 @@ def campaign_converters(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_browse_chain(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return campaigns.campaign_browse_chain(w.campaign_lines, w.fact_funnel_wa)
+    return campaigns.campaign_browse_chain(w.campaign_lines, w.wa_events)
 
 
 def campaign_daily_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +303,7 @@ def order_line_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wa_message_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.wa_message_counts(Warehouse(spark, root).fact_funnel_wa)
+    return quality.wa_message_counts(Warehouse(spark, root).wa_events)
 
 
 def value_counts_report(spark: SparkSession, root: str) -> DataFrame:

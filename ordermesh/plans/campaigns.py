@@ -81,7 +81,7 @@ def wa_orders(fact_wa: DataFrame) -> DataFrame:
 def converting_readers(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:
     """Reader probes with ``match_ts``: their earliest qualifying order time, or null."""
     probes = reader_probes(lines, options)
-    orders = wa_orders(fact_wa)
+    orders = wa_orders(fact_wa).select("mobile_number", "campaign_id", "timestamp")
     keys = ["campaign_id", "mobile_number"] if options.match_campaign_id else ["mobile_number"]
     return nearest_within(probes, orders, keys, "read_at", "timestamp", options.attribution_hours, "next")
 

@@ -127,10 +127,18 @@ def wa_event_checks(events: DataFrame, options: Options = V6) -> DataFrame:
     })
 
 
-def fact_funnel_wa(wa_funnel_events: DataFrame, shop_map: DataFrame, options: Options = V6) -> DataFrame:
-    """Clean WhatsApp journey events in UTC with phone, restaurant, stage rank and row id."""
+def fact_funnel_wa(wa_funnel_events: DataFrame, shop_map: DataFrame, options: Options = V6,
+                   with_row_id: bool = True) -> DataFrame:
+    """Clean WhatsApp journey events in UTC with phone, restaurant, stage rank and row id.
+
+    ``with_row_id=False`` leaves out the numbering (and ``row_id``) for consumers that only
+    match events by phone and time, saving its join and window.
+    """
     kept = wa_event_checks(wa_funnel_events, options).where(~(F.col("_bad_ts") | F.col("_bad_action")))
-    numbered = dense_row_id(kept, "src_file", "src_line", "row_id", options.row_id_block)
+    if with_row_id:
+        numbered = dense_row_id(kept, "src_file", "src_line", "row_id", options.row_id_block)
+    else:
+        numbered = kept.withColumn("row_id", F.lit(None).cast("long"))
     names = shop_map.select(F.col("shop_id").alias("_sid"), F.col("restaurant_name").alias("_map_name"))
     joined = numbered.join(names, numbered["shop_id"] == names["_sid"], "left")
     ts = F.col("timestamp")
