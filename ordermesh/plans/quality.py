@@ -459,4 +459,75 @@ FROM numbered n JOIN marks m ON n.src_file = m.src_file WHERE n.row_id > m.mark"
     }
 
 
-REFERENCE_SQL = {**_quality_reference_sql(), **_more_reference_sql()}
+def _profile_reference_sql() -> dict[str, str]:
+    from ordermesh.config import PLATFORMS
+    from ordermesh.plans import sql_rules as r
+    from ordermesh.plans.campaigns import _campaign_ctes
+    from ordermesh.plans.funnels import _app_ctes
+    from ordermesh.plans.marts import AGG_CUSTOMER_BEHAVIOR_SQL
+    from ordermesh.plans.orders import DIM_CUSTOMERS_SQL, FACT_ORDER_ITEMS_SQL
+
+    ctes = _campaign_ctes() + "," + _app_ctes()
+    behavior = AGG_CUSTOMER_BEHAVIOR_SQL
+    order_metrics = " UNION ALL ".join(
+        f"SELECT 'orders_{p}' AS metric, count(*) FILTER (WHERE platform = {r.lit(p)}) AS value FROM fact_orders"
+        for p in PLATFORMS)
+    address_pin = "nullif(regexp_extract(pincode_raw, '(^|[^A-Za-z0-9_])([0-9]{6})([^A-Za-z0-9_]|$)', 2), '')"
+    shop_sources = """shop_src AS (
+  SELECT shop_id, min(from_app) AS from_app FROM (
+    SELECT {wa_id} AS shop_id, {wa_name} AS n, 0 AS from_app FROM wa_order_lines
+    UNION ALL SELECT {app_id}, {app_name}, 1 FROM app_orders) WHERE shop_id IS NOT NULL AND n IS NOT NULL
+  GROUP BY shop_id)""".format(wa_id=r.strip("provider_id"), wa_name=r.strip("seller_name"),
+                              app_id=r.strip("shop_id"), app_name=r.strip("restaurant_name"))
+    return {
+        "value_counts_report": f"""WITH {ctes},
+beh AS ({behavior})
+SELECT 'app_action' AS dimension, action AS value, count(*) AS row_count FROM fact_funnel WHERE action IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'wa_action', action, count(*) FROM fact_funnel_wa WHERE action IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'platform', platform, count(*) FROM fact_orders GROUP BY 2
+UNION ALL SELECT 'delivery_status', delivery_status, count(*) FROM camp_status GROUP BY 2
+UNION ALL SELECT 'customer_segment', customer_segment, count(*) FROM beh GROUP BY 2""",
+        "load_profile": f"""WITH {ctes}, {shop_sources},
+geo AS (
+  SELECT CASE WHEN feed = 0 THEN {address_pin} ELSE {_whole_text('pincode_raw', True)} END AS customer_pincode,
+         CASE WHEN feed = 0 THEN nullif({r.strip('pincode_raw')}, 'nan') END AS delivery_address,
+         {_whole_text('seller_pincode')} AS restaurant_pincode, delivery_distance
+  FROM order_base)
+{order_metrics}
+UNION ALL SELECT 'rows_fact_orders', count(*) FROM fact_orders
+UNION ALL SELECT 'shops_from_wa', count(*) FILTER (WHERE from_app = 0) FROM shop_src
+UNION ALL SELECT 'shops_from_app', count(*) FILTER (WHERE from_app = 1) FROM shop_src
+UNION ALL SELECT 'rows_restaurant_map', count(*) FROM shop_src
+UNION ALL SELECT 'geo_customer_pincode', count(customer_pincode) FROM geo
+UNION ALL SELECT 'geo_delivery_address', count(delivery_address) FROM geo
+UNION ALL SELECT 'geo_restaurant_pincode', count(restaurant_pincode) FROM geo
+UNION ALL SELECT 'geo_delivery_distance', count(delivery_distance) FROM geo
+UNION ALL SELECT 'rows_fact_order_geo', count(*) FROM geo
+UNION ALL SELECT 'wa_customers', count(DISTINCT customer_contact) FROM fact_funnel_wa
+UNION ALL SELECT 'wa_restaurants', count(DISTINCT restaurant_name) FROM fact_funnel_wa
+UNION ALL SELECT 'rows_fact_funnel_wa', count(*) FROM fact_funnel_wa
+UNION ALL SELECT 'rows_dim_customers', count(*) FROM ({DIM_CUSTOMERS_SQL})
+UNION ALL SELECT 'rows_fact_order_items', count(*) FROM ({FACT_ORDER_ITEMS_SQL})""",
+        "repeated_deliveries": " UNION ALL ".join(
+            f"""SELECT {r.lit(feed)} AS feed, src_file, count(*) AS lines, CAST(sum(n) AS BIGINT) AS total_rows,
+       max(n) AS deliveries, {prefix if feed == 'app_funnel_events' else 'CAST(NULL AS VARCHAR)'} AS prefix_of
+FROM (SELECT src_file, src_line, count(*) AS n FROM {feed} GROUP BY ALL) l GROUP BY src_file"""
+            for feed, prefix in [(f, _PREFIX_SQL) for f in PHONE_COLUMNS]),
+    }
+
+
+# An export A is a prefix of a longer export B when its lines run 1..n and every one of them
+# equals B's line with the same number (brute force, for the reference only).
+_PREFIX_SQL = """(SELECT min(b.src_file) FROM (SELECT src_file, count(*) AS nb FROM app_funnel_events GROUP BY 1) b
+  WHERE b.src_file <> l.src_file AND b.nb > (SELECT count(*) FROM app_funnel_events a WHERE a.src_file = l.src_file)
+    AND (SELECT max(src_line) FROM app_funnel_events a WHERE a.src_file = l.src_file)
+        = (SELECT count(*) FROM app_funnel_events a WHERE a.src_file = l.src_file)
+    AND NOT EXISTS (
+      SELECT 1 FROM app_funnel_events a WHERE a.src_file = l.src_file AND NOT EXISTS (
+        SELECT 1 FROM app_funnel_events c WHERE c.src_file = b.src_file AND c.src_line = a.src_line
+          AND c.action IS NOT DISTINCT FROM a.action AND c.event_ts IS NOT DISTINCT FROM a.event_ts
+          AND c.customer_number IS NOT DISTINCT FROM a.customer_number AND c.shop_id IS NOT DISTINCT FROM a.shop_id
+          AND c.app_version IS NOT DISTINCT FROM a.app_version AND c.device IS NOT DISTINCT FROM a.device)))"""
+
+
+REFERENCE_SQL = {**_quality_reference_sql(), **_more_reference_sql(), **_profile_reference_sql()}
