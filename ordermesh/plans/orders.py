@@ -88,10 +88,9 @@ def order_base(wa_order_lines: DataFrame, app_orders: DataFrame, shop_map: DataF
     coupon = parse_number("coupon_raw")
     status = order_status("status_raw", options.status_map)
     created_at = parse_time("created")
-    cleaned = first.select(
+    parsed = first.select(
         "order_id",
         created_at.alias("created_at"),
-        F.to_date(created_at).alias("order_date"),
         value.alias("order_value"),
         discount.alias("discount"),
         coupon.alias("coupon_value"),
@@ -100,15 +99,22 @@ def order_base(wa_order_lines: DataFrame, app_orders: DataFrame, shop_map: DataF
         clean_phone("contact_raw", options.protect_ten_digits).alias("customer_contact"),
         "channel", "shop_id",
         platform("order_id", options.platform_prefixes).alias("platform"),
-        (value - discount).alias("net_revenue"),
-        F.when(status == "Cancelled", 1).otherwise(0).alias("is_cancelled"),
-        F.when(F.coalesce(coupon, F.lit(0.0)) > 0, 1).otherwise(0).alias("has_coupon"),
         parse_number("distance_raw").alias("delivery_distance"),
         "logistics_provider",
         parse_number("logistics_price_raw").alias("logistics_price"),
         parse_number("gf_price_raw").alias("gf_price"),
         "cancelled_by", "pincode_raw", "feed",
     )
+    # Derived columns read the parsed ones, so each parse is written (and compiled) once.
+    cleaned = parsed.select(
+        "order_id", "created_at", F.to_date("created_at").alias("order_date"), "order_value", "discount",
+        "coupon_value", "order_status", "customer_name", "customer_contact", "channel", "shop_id", "platform",
+        (F.col("order_value") - F.col("discount")).alias("net_revenue"),
+        F.when(F.col("order_status") == "Cancelled", 1).otherwise(0).alias("is_cancelled"),
+        F.when(F.coalesce(F.col("coupon_value"), F.lit(0.0)) > 0, 1).otherwise(0).alias("has_coupon"),
+        "delivery_distance", "logistics_provider", "logistics_price", "gf_price", "cancelled_by", "pincode_raw",
+        "feed",
+    )
     return lookup(cleaned, shop_map, "shop_id", "shop_id",
                   {"restaurant_name": "restaurant_name", "seller_pincode": "seller_pincode"})
 
