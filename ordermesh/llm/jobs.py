@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, token_files
+from ordermesh.llm import byte_bpe, chat, licenses, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -35,3 +39,59 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = ids.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
     return byte_bpe.decode_ids(ids, source, ["doc_id", "n_tokens", "ids_sha256"]).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that all documents name or quote, with the place of the first and last phrase."""
+    found = licenses.scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
+        joined("phrases.label").alias("base_labels"),
+        joined(F.concat("phrases.label", "templates.label")).alias("labels"), F.col("coverage").alias("score"))
+
+
+def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives, read the archives back, and list their records."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as tokens, read the tokens back, and give each conversation's digests.
+
+    A conversation's turns pass one at a time through a running digest.
+    """
+    source = vocabulary("byte_bpe_50k.json")
+    first_control = 1 + max(json.loads(source)["model"]["vocab"].values())
+    read = chat.read_chats(chat.format_chats(turns, source, first_control), source, first_control)
+    kind = read.schema["conv_id"].dataType.simpleString()
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        current = None
+        result = lambda: {"conv_id": current, "n_turns": n, "turns_sha256": whole.hexdigest(), "loss_chars": chars,
+                          "loss_sha256": loss.hexdigest(), "formatted_chars": formatted}
+        n = chars = formatted = 0
+        for batch in batches:
+            done = []
+            for conv, _, role, text, learned, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if n and conv != current:
+                    done.append(result())
+                    n = 0
+                if not n:
+                    current, chars, formatted, whole, loss = conv, 0, 0, hashlib.sha256(), hashlib.sha256()
+                whole.update(f"{role}\n{text}\n".encode())
+                loss.update(learned.encode())
+                n, chars, formatted = n + 1, chars + len(learned), formatted + size
+            if done:
+                yield pa.RecordBatch.from_pylist(done, pa.schema([(c, batch.schema.field("conv_id").type if c == "conv_id" else kinds[c]) for c in names]))
+            last = batch.schema.field("conv_id").type
+        if n:
+            yield pa.RecordBatch.from_pylist([result()], pa.schema([(c, last if c == "conv_id" else kinds[c]) for c in names]))
+
+    kinds = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+    return read.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(
+        digests, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
