@@ -93,7 +93,7 @@ def format_chats(turns: DataFrame, source: str, first_control: int, learned: tup
             sizes = counts.reshape(-1, 2).sum(1) + 3
             masks = pa.Array.from_buffers(pa.large_binary(), len(roles), [
                 None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes)))), pa.py_buffer(mask)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns, binary_rows(ids, sizes), masks], [*rows.columns, "ids", "mask"])
+            yield pa.RecordBatch.from_arrays([*part.columns, binary_rows(ids, sizes), masks], ["conv_id", "turn", "role", "text", "ids", "mask"])
 
     tokens = rows.mapInArrow(assemble, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, text string, ids binary, mask binary")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
