@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, licenses, token_files, warc
+from ordermesh.llm import byte_bpe, chat, licenses, quality, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -41,6 +41,12 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word statistics of all documents and whether the quality rules keep them."""
+    return quality.quality_outliers(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
+        "doc_id", *quality.COUNTS[:5], "base_failed", "kept", "distance")
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that all documents name or quote, with the place of the first and last phrase."""
     found = licenses.scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
