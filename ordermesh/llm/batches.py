@@ -11,18 +11,19 @@ SLICE_CHARS = 1 << 20
 
 def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text",
                 limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Cut batches into runs of rows with about ``limit`` bytes of text (one row at least).
+    """Cut batches into runs of rows with about ``limit`` characters (one row at least).
 
     Yields the rows and their texts; a null text stays None.
     """
-    for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        texts = column.to_pylist()
-        first = held = 0
-        for i, value in enumerate(texts):
-            held += len(value) if value else 0
-            if held >= limit:
-                yield batch.slice(first, i + 1 - first), texts[first:i + 1]
-                first, held = i + 1, 0
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+    for whole in batches:
+        for at in range(0, len(whole), 512):
+            batch = whole.slice(at, 512)
+            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+            first = held = 0
+            for i, value in enumerate(texts):
+                held += len(value) if value else 0
+                if held >= limit:
+                    yield batch.slice(first, i + 1 - first), texts[first:i + 1]
+                    first, held = i + 1, 0
+            if first < len(texts):
+                yield batch.slice(first), texts[first:]

@@ -34,7 +34,9 @@ BLANK_RUN = re.compile(f"[{BLANKS}] ")
 PIECES = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words and their ids that a task remembers; later ones are encoded anew in each batch.
-MEMO_WORDS, MEMO_IDS = 800_000, 8_000_000
+MEMO_WORDS, IDS_PER_WORD = 800_000, 10
+#: The same for ``encode_texts``, whose tasks often share memory with tasks that decode.
+SMALL_MEMO = 300_000
 
 
 @lru_cache(1)
@@ -104,8 +106,8 @@ class _Words(dict):
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before."""
 
-    def __init__(self, source: str):
-        self.tokenizer = load_tokenizer(source)
+    def __init__(self, source: str, memo_words: int = MEMO_WORDS):
+        self.tokenizer, self.memo_words = load_tokenizer(source), memo_words
         self.bytes = ByteDecoder(source).lengths
         self.words = _Words()
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -161,7 +163,7 @@ class WordEncoder:
             starts = np.concatenate((starts, len(pool) + np.cumsum(each) - each))
             spans, pool = np.concatenate((spans, each)), np.concatenate((pool, found))
             self.words.new = []
-            if len(self.words) <= MEMO_WORDS and len(pool) <= MEMO_IDS:
+            if len(self.words) <= self.memo_words and len(pool) <= self.memo_words * IDS_PER_WORD:
                 self.starts, self.lengths, self.pool = starts, spans, pool
             else:
                 for word in new:
@@ -173,9 +175,9 @@ class WordEncoder:
 
 
 @lru_cache(1)
-def word_encoder(source: str) -> WordEncoder:
+def word_encoder(source: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(source)
+    return WordEncoder(source, memo_words)
 
 
 class ByteDecoder:
@@ -221,7 +223,7 @@ def encode_texts(df: DataFrame, source: str, text: str = "text", keep: list[str]
     schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep), "ids binary"])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(source)
+        encoder = word_encoder(source, SMALL_MEMO)
         for part, texts in text_slices(batches, "_text"):
             ids = binary_rows(*encoder.encode(texts))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*keep, "ids"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, licenses, quality, token_files, warc
+from ordermesh.llm import byte_bpe, chat, decontamination, licenses, quality, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -101,3 +101,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     kinds = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
     return read.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(
         digests, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, a row for each document and item."""
+    items = decontamination.question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, items)
+    return found.select(F.col("row.doc_id").alias("doc_id"), F.inline("leaks"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm.batches import text_slices
+from ordermesh.llm.words import words_of
 
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -49,16 +50,9 @@ TEMPLATES = {
     "mit-notice": """<<optional>>Released<<end>> <<optional>>Licensed<<end>> under the MIT License""",
 }
 
-#: Every ASCII character that is neither a digit nor a letter separates words.
-_BLANKED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _MARKUP = re.compile(r"<<(optional|end|replace:\d+)>>")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words in lower case (A-Z only), as UTF-8: runs of digits, letters and non-ASCII characters."""
-    return text.encode().lower().translate(_BLANKED).split() if text else []
-
-
 class Template:
     """A word automaton; each state is a place in the template.
 
