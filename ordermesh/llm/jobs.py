@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, decontamination, licenses, quality, token_files, warc
+from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, quality, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -109,3 +109,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found = decontamination.find_leaks(docs, items)
     return found.select(F.col("row.doc_id").alias("doc_id"), F.inline("leaks"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the document of each group that stays."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
