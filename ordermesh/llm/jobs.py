@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, quality, token_files, warc
+from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, passages, quality, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -114,3 +114,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the document of each group that stays."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words and more that occur in several documents."""
+    return passages.repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
