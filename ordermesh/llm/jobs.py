@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, passages, quality, token_files, warc
+from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, passages, personal_data, quality, token_files, warc
 from ordermesh.sources.storage import scratch_path
 
 
@@ -43,8 +43,8 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word statistics of all documents and whether the quality rules keep them."""
-    return quality.quality_outliers(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
-        "doc_id", *quality.COUNTS[:5], "base_failed", "kept", "distance")
+    return quality.quality_outliers(spark.read.parquet(f"{sf_dir}/documents.parquet"), ["doc_id"]).select(
+        F.col("row.doc_id").alias("doc_id"), *quality.COUNTS[:5], "base_failed", "kept", "distance")
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +119,15 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words and more that occur in several documents."""
     return passages.repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in all documents: counts by pattern, a digest of their places, and all places."""
+    found = personal_data.personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(
+        F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
+        lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, personal_data.PATTERN_KINDS),
+                        F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"), listed(F.concat("patterns", "added")).alias("spans"))

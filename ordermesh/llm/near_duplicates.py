@@ -158,3 +158,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component = F.coalesce("component", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that have a near-duplicate with a smaller doc_id.
+
+    Of rows that share a doc_id one stays; rows without doc_id stay.
+    """
+    found = near_duplicates(docs)
+    gone = cut_lineage(found.where("not kept").select("doc_id").distinct(), "duplicates")
+    repeated = cut_lineage(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    left = docs.join(gone, "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return left.select(docs.columns)

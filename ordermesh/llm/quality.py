@@ -153,16 +153,16 @@ def _estimate(rows: DataFrame, share: float) -> DataFrame:
     return cut_lineage(moments.mapInPandas(invert, "group string, mean array<double>, precision array<double>, median double"), "scatter")
 
 
-def quality_outliers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", cutoff: float = CUTOFF) -> DataFrame:
-    """Per row: doc_id, ``COUNTS``, base_failed, distance and kept.
+def quality_outliers(docs: DataFrame, keep: list[str] | None = None, text: str = "text", cutoff: float = CUTOFF) -> DataFrame:
+    """Per row: ``row``, a struct of the columns ``keep`` (default: all), ``COUNTS``, base_failed, distance and kept.
 
-    ``docs`` has lang and source besides id and text; nulls there are values like any other.
+    ``docs`` has lang and source besides its text; nulls there are values like any other.
     A text fails outright with fewer than 50 words (a null text has none) or with more than half of
     its words repeated; it then has no distance. Of the others, those beyond ``cutoff`` are outliers.
     Repeated rows are judged alike.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), "lang", "source", F.col(text).alias("text"))
-    counts = text_counts(rows, ["doc_id", "lang", "source"])
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or docs.columns)).alias("row"), "lang", "source", F.col(text).alias("text"))
+    counts = text_counts(rows, ["row", "lang", "source"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     counts = cut_lineage(counts.withColumn("base_failed", failed), "text-counts")
     shares = F.array(*(F.expr(e).cast("double") for e, _ in FEATURES.values()))
@@ -181,5 +181,5 @@ def quality_outliers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     estimate = cut_lineage(estimate, "quality-estimates")
     with_x = counts.withColumn("x", F.when(~F.col("base_failed"), shares))
     result = with_x.join(estimate, same(with_x, estimate), "left")
-    return result.select("doc_id", *COUNTS, "base_failed", _distance().alias("distance")).withColumn(
+    return result.select("row", *COUNTS, "base_failed", _distance().alias("distance")).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
