@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.llm.batches import text_slices
 from ordermesh.llm.components import connected_components
+from ordermesh.llm.idsets import rows_by_id
 from ordermesh.llm.shingles import mixed, shingle_sets
 from ordermesh.sources.storage import cut_lineage
 
@@ -31,6 +32,9 @@ TREES, DEPTH = 16, 6
 #: Neighbours share at least so many min-hashes; regions of up to ALL documents are compared
 #: pair by pair, larger ones within NEXT places.
 LEAST, ALL, NEXT = 2, 12, 3
+#: Four bits of each of 64 min-hashes travel with a document; neighbours that agree in fewer than
+#: AGREE of them are no candidates. Documents at the limit of 75 % agree in 49, give or take 3.4.
+SKETCH, AGREE = 64, 33
 #: Percentage of the union that two documents must share.
 SIMILAR = 75
 
@@ -45,6 +49,12 @@ def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many of the sketches' four-bit values each pair of rows agrees."""
+    differ = left ^ right
+    return ((differ & 15) == 0).sum(1) + ((differ >> 4) == 0).sum(1)
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a fingerprint of the set, and the signatures (null for an empty set)."""
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,13 +66,16 @@ def _profiles(docs: DataFrame) -> DataFrame:
             if len(starts):
                 prints[has, 0] = np.add.reduceat(values, starts)
                 prints[has, 1] = np.add.reduceat(mixed(values), starts)
-            rows = iter(signatures(values, counts).astype(">u4"))
+            hashes = signatures(values, counts)
+            bits = (hashes[:, :SKETCH] & 15).astype(np.uint8)
+            rows, sketches = iter(hashes.astype(">u4")), iter(bits[:, ::2] << 4 | bits[:, 1::2])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts), pa.array([p.tobytes() for p in prints], pa.binary()),
-                 pa.array([next(rows).tobytes() if x else None for x in has], pa.binary())],
-                ["doc_id", "n_shingles", "print", "signature"])
+                 pa.array([next(rows).tobytes() if x else None for x in has], pa.binary()),
+                 pa.array([next(sketches).tobytes() if x else None for x in has], pa.binary())],
+                ["doc_id", "n_shingles", "print", "signature", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, print binary, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, print binary, signature binary, sketch binary")
 
 
 def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +98,8 @@ def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, of neighbours in any order."""
     width = 4 * DEPTH
-    rows = profiles.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature")
-    rows = rows.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "doc_id")
+    rows = profiles.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature", "sketch")
+    rows = rows.select("tree", F.expr(f"concat(substring(signature, tree * {width} + 1, {width}), sketch)").alias("key"), "doc_id")
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs, and as rows with a key those documents at the range's two ends that may have neighbours beyond."""
@@ -103,11 +116,13 @@ def _candidates(profiles: DataFrame) -> DataFrame:
                 yield border(batch.slice(0, edge))
                 first = False
             old = 0 if kept is None else len(kept)
-            keys = np.column_stack((batch.column(0).to_numpy(), np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)))
+            data = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(batch), -1)
+            hashes, sketch = np.ascontiguousarray(data[:, :width]).view(">u4"), data[:, width:]
             ids = batch.column(2).to_numpy()
-            a, b = neighbours(keys)
-            new = b >= old
-            a, b = ids[a[new]], ids[b[new]]
+            a, b = neighbours(np.column_stack((batch.column(0).to_numpy(), hashes)))
+            a, b = a[b >= old], b[b >= old]
+            alike = agreement(sketch[a], sketch[b]) >= AGREE
+            a, b = ids[a[alike]], ids[b[alike]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.binary())], schema)
             kept = batch.slice(max(0, len(batch) - edge))
         if kept is not None:
@@ -147,7 +162,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     single = usable.join(firsts.select(F.col("first").alias("doc_id"), "print", "n_shingles"), ["doc_id", "print", "n_shingles"], "left_semi")
     pairs = cut_lineage(_candidates(single), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+    sets = cut_lineage(_sets(rows_by_id(docs, wanted)), "shingle-sets")
     left = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
     both = left.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
     shared = F.size(F.array_intersect("left", "right"))
@@ -168,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     gone = cut_lineage(found.where("not kept").select("doc_id").distinct(), "duplicates")
     repeated = cut_lineage(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    left = docs.join(gone, "doc_id", "left_anti")
+    left = rows_by_id(docs, gone, present=False)
     if not repeated.isEmpty():
         once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         left = left.join(repeated, "doc_id", "left_anti").unionByName(once)
