@@ -77,10 +77,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 #: Evidence of a node, each with the expected weight for none, email, ip, card, phone and secret.
 EVIDENCE = {
-    "always": (2, -3, -3, -3, -3, -3),
+    "always": (1, -3, -3, -3, -3, -3),
     "four numbers with dots": (0, 0, 4, -2, 0, -2),
     "13 to 19 digits": (1, 0, -2, 2, -2, -1),
-    "7 to 12 digits in groups": (1, 0, 0, -3, 2, -2),
+    "7 to 12 digits in groups": (0, 0, 0, -3, 2, -2),
     "plus sign": (0, 0, 0, -1, 3, 0),
     "fewer than 7 digits": (4, 0, 0, -4, -3, -2),
     "letters and digits, 16 or more": (0, 0, -3, -3, -3, 2),
