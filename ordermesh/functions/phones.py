@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 
 from ordermesh.functions.text import strip
 
-SCIENTIFIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
+SCIENTIFIC_PATTERN = r"^[+-]?0*([0-9]+)(?:\.([0-9]+))?[eE]([+-]?[0-9]+)$"
 TEN_DIGITS = r"^[0-9]{10}$"
 
 
+def _whole_number(t: Column) -> Column:
+    """Scientific notation written out as digits, of any size; a fraction is cut off.
+
+    Zeros after the last given digit are written up to 40 times, more than any rule looks at.
+    """
+    part = lambda k: F.regexp_extract(t, SCIENTIFIC_PATTERN, k)
+    power = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    digits = F.concat(part(1), part(2))
+    zeros = F.least(F.greatest(power - F.length(part(2)), F.lit(0)), F.lit(40))
+    return F.concat(F.left(digits, F.greatest(F.length(part(1)) + power, F.lit(0))), F.repeat(F.lit("0"), zeros))
+
+
 def clean_phone(c, protect_ten_digits: bool = False) -> Column:
     t = strip(c)
-    whole = t.try_cast("decimal(38,6)").try_cast("long").cast("string")
-    text = F.when(t.rlike(SCIENTIFIC_PATTERN), whole).otherwise(t)
+    text = F.when(t.rlike(SCIENTIFIC_PATTERN), _whole_number(t)).otherwise(t)
     text = F.regexp_replace(text, r"\.0", "")
     text = F.regexp_replace(text, r"^\+?91", "")
     digits = F.regexp_replace(text, "[^0-9]", "")

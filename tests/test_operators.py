@@ -105,3 +105,21 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
     assert len(results) == 1
     all_null = spark.createDataFrame([("z", None)], "g string, v double")
     assert all_null.groupBy("g").agg(exact_sum("v").alias("s")).first().s == 0.0
+
+
+def test_sums_keep_huge_and_tiny_values(spark):
+    from ordermesh.operators.measures import exact_mean, exact_sum
+
+    rows = spark.createDataFrame([(5.0,), (1e33,), (None,)], "v double")
+    assert rows.agg(exact_sum("v"), exact_mean("v")).first() == (1e33 + 5, (1e33 + 5) / 2)
+    assert spark.createDataFrame([(5.0,), (1e-7,)], "v double").agg(exact_sum("v")).first()[0] == 5.0000001
+    assert rows.where("v is null").agg(exact_sum("v"), exact_mean("v")).first() == (0.0, None)
+
+
+def test_phones_in_scientific_notation_of_any_size(spark):
+    from ordermesh.functions.phones import clean_phone
+
+    # Made-up phone cells.
+    texts = {"9.8e20": "0000000000", "9.800000001E9": "9800000001", "9.19800000001e+11": "9800000001", "98e-1": None, "9.8000000015e9": "9800000001"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.p for r in rows.select("t", clean_phone("t").alias("p")).collect()} == texts
