@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Distinct words and their ids that a task remembers; later ones are encoded anew in each batch.
 MEMO_WORDS, IDS_PER_WORD = 800_000, 10
 #: The same for ``encode_texts``, whose tasks often share memory with tasks that decode.
-SMALL_MEMO = 300_000
+SMALL_MEMO = 150_000
 
 
 @lru_cache(1)
