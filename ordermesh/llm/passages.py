@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.llm.batches import text_slices
+from ordermesh.llm.idsets import rows_by_id
 from ordermesh.llm.shingles import SIZE, mixed, shingle_runs
 from ordermesh.sources.storage import cut_lineage
 
@@ -149,13 +150,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = cut_lineage(_passages(_links(windows)), "passages")
     wanted = found.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
 
+    # Half of each hash tells the shingles of two passages apart, and halves what is moved.
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             values, counts, _ = shingle_runs(texts)
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, values.view(np.int64))], ["doc_id", "run"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, (values >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["doc_id", "run"])
 
-    sequences = cut_lineage(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(runs, "doc_id long, run array<long>"), "shingle-runs")
+    sequences = cut_lineage(rows_by_id(docs, wanted).mapInArrow(runs, "doc_id long, run array<int>"), "shingle-runs")
     part = lambda run, first, last: F.slice(run, F.greatest(F.col(first), F.lit(0)).cast("int") + 1, (F.col(last) - F.greatest(F.col(first), F.lit(0)) + 1).cast("int"))
     mine = found.join(sequences, "doc_id").withColumn("mine", part("run", "first", "last")).drop("run")
     theirs = sequences.withColumnRenamed("doc_id", "other_id")
