@@ -29,11 +29,6 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, left_key: str, right_
     return left.join(keys, left[left_key].eqNullSafe(keys["_ak"]), "left_anti")
 
 
-def semi_join_null_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    keys = right.select(F.col(right_key).alias("_sk")).distinct()
-    return left.join(keys, left[left_key].eqNullSafe(keys["_sk"]), "left_semi")
-
-
 def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

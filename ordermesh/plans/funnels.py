@@ -83,10 +83,10 @@ def high_water_rows(app_funnel_events: DataFrame, options: Options = V6,
                     stored: DataFrame | None = None) -> DataFrame:
     """fact_funnel rows that loading every export in file-name order appends.
 
-    Loading export k appends its rows whose row_id exceeds the highest row_id stored for
-    its series: the stored table's mark (-1 for a new series), raised by every earlier
-    export of the same batch. The marks are a running maximum over a one-row-per-export
-    table, so all exports load in one set-based pass instead of a loop of jobs.
+    Loading export k appends its rows whose row_id exceeds the highest row_id of its series so
+    far (-1 for a new series): that of earlier exports in ``stored`` and in the same batch. Rows
+    that a later export in ``stored`` brought already are left out too. The marks come from
+    one-row-per-export tables, so all exports load in one set-based pass instead of a loop of jobs.
     """
     rows = clean_app_events(app_funnel_events, options).withColumn("_series", series_of("src_file"))
     per_file = rows.groupBy("_series", "src_file").agg(F.max("row_id").alias("_top"))
@@ -94,12 +94,17 @@ def high_water_rows(app_funnel_events: DataFrame, options: Options = V6,
         .join(per_file, ["_series", "src_file"], "left")
     earlier = Window.partitionBy("_series").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
     marks = files.select("_series", "src_file", F.coalesce(F.max("_top").over(earlier), F.lit(-1)).alias("_mark"))
+    marks = marks.withColumns({"_from": F.lit(None).cast("long"), "_to": F.lit(None).cast("long")})
     if stored is not None:
-        stored_marks = stored.groupBy(series_of("src_file").alias("_series")).agg(F.max("row_id").alias("_stored"))
-        marks = marks.join(stored_marks, "_series", "left").select(
-            "_series", "src_file", F.greatest("_mark", F.coalesce("_stored", F.lit(-1))).alias("_mark"))
-    return rows.join(marks, ["_series", "src_file"]).where(F.col("row_id") > F.col("_mark")) \
-        .drop("_series", "_mark")
+        held = stored.groupBy(F.col("src_file").alias("_file")).agg(F.min("row_id").alias("_low"), F.max("row_id").alias("_high")) \
+            .withColumn("_of", series_of("_file"))
+        earlier_file = F.col("_file") < F.col("src_file")
+        marks = marks.join(held, marks["_series"].eqNullSafe(held["_of"]), "left").groupBy("_series", "src_file").agg(
+            F.greatest(F.max("_mark"), F.max(F.when(earlier_file, F.col("_high")))).alias("_mark"),
+            F.min(F.when(~earlier_file, F.col("_low"))).alias("_from"), F.max(F.when(~earlier_file, F.col("_high"))).alias("_to"))
+    brought = F.coalesce(F.col("row_id").between(F.col("_from"), F.col("_to")), F.lit(False))
+    return rows.join(marks, ["_series", "src_file"]).where((F.col("row_id") > F.col("_mark")) & ~brought) \
+        .drop("_series", "_mark", "_from", "_to")
 
 
 def high_water_load(app_funnel_events: DataFrame, options: Options = V6) -> DataFrame:
@@ -107,18 +112,6 @@ def high_water_load(app_funnel_events: DataFrame, options: Options = V6) -> Data
     return high_water_rows(app_funnel_events, options).select(*HIGH_WATER_COLUMNS)
 
 
-def above_stored_marks(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of newly numbered exports whose row_id exceeds the stored mark of their series.
-
-    The mark is derived from the stored table itself (highest row_id per series, -1 when the
-    series is new), so there is no side file to keep in step with the data.
-    """
-    marks = stored.groupBy(series_of("src_file").alias("_series")).agg(F.max("row_id").alias("_mark"))
-    b = batch_rows.withColumn("_series", series_of("src_file"))
-    return b.join(marks, "_series", "left") \
-        .where(F.col("row_id") > F.coalesce(F.col("_mark"), F.lit(-1))).drop("_series", "_mark")
-
-
 def wa_event_checks(events: DataFrame, options: Options = V6) -> DataFrame:
     parsed = events.withColumn("timestamp", parse_instant_utc("timestamp_text"))
     return parsed.withColumns({

@@ -22,13 +22,6 @@ from ordermesh.sources.feeds import Feeds
 from ordermesh.sources.storage import cut_lineage
 from ordermesh.sources.store import TableStore
 
-V3_TABLES = [
-    "dim_restaurants", "dim_customers", "fact_orders", "fact_order_items", "fact_funnel",
-    "agg_platform_daily", "agg_restaurant_daily", "agg_funnel_conversion", "agg_customer_behavior",
-    "funnel_reject_audit",
-]
-
-
 def v3_tables(feeds: Feeds) -> dict[str, DataFrame]:
     """The nine tables (and the reject audit) of the master-list-driven run."""
     opts = V3

@@ -99,9 +99,11 @@ def export_prefixes(events: DataFrame, block_size: int = 1 << 12) -> DataFrame:
     """
     content = [c for c in events.columns if c not in LINE]
     rows = events.select("src_file", "src_line", *content).dropDuplicates(list(LINE))
-    h1 = F.xxhash64("src_line", *content).cast("decimal(20,0)")
-    h2 = F.hash("src_line", *content).cast("decimal(20,0)") * F.lit(4294967311).cast("decimal(20,0)") \
-        + F.xxhash64(F.lit("salt"), "src_line", *content).cast("decimal(20,0)")
+    # Hashes pass over nulls, so the places of the nulls are hashed as well.
+    nulls = F.concat(F.lit(""), *(F.col(c).isNull().cast("string") for c in content))
+    h1 = F.xxhash64("src_line", nulls, *content).cast("decimal(20,0)")
+    h2 = F.hash("src_line", nulls, *content).cast("decimal(20,0)") * F.lit(4294967311).cast("decimal(20,0)") \
+        + F.xxhash64(F.lit("salt"), "src_line", nulls, *content).cast("decimal(20,0)")
     blocked = rows.select("src_file", "src_line", h1.alias("_h1"), h2.alias("_h2"),
                           F.floor(F.col("src_line") / block_size).alias("_blk"))
     sums = blocked.groupBy("src_file", "_blk").agg(F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"))

@@ -13,11 +13,15 @@ crashes part way is simply run again:
   line, or an order of a shop whose lookup entry changed, are recomputed from all lines of
   those buckets and rewritten with dynamic partition overwrite (so an order line arriving
   after an app row of the same order replaces it);
-* app funnel rows are appended above each series' stored mark;
+* app funnel rows are stored per export, above the mark that the series' other exports reach;
+  an export that a later delivery completes is numbered and stored anew;
 * WhatsApp funnel and campaign facts are stored per delivered file; files with new lines
   (or, for the funnel, with a shop whose name changed) are rebuilt whole;
-* dimensions are rebuilt from all landed lines, aggregates from the stored facts, and both
-  replace their tables unless the result is empty.
+* dimensions are merged from their stored winners and the new lines, aggregates are rebuilt from
+  the stored facts, and both replace their tables unless the result is empty.
+
+A run limited to some table groups lands only the feeds of those groups, so a later run still
+finds the lines of the others new.
 
 After every run the stored tables equal a one-shot build over all distinct lines so far.
 """
@@ -27,10 +31,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.config import PLATFORMS, V6, Options
-from ordermesh.plans import campaigns, funnels, marts, orders, quality, shops
+from ordermesh.config import V6, Options
+from ordermesh.plans import campaigns, funnels, marts, orders, shops
 from ordermesh.sources.feeds import LINE, Feeds, distinct_lines
-from ordermesh.sources.storage import cut_lineage
+from ordermesh.sources.storage import cut_lineage, temporary_copies
 from ordermesh.sources.store import TableStore
 
 TABLES = [
@@ -53,6 +57,9 @@ def order_bucket(order_id, buckets: int) -> F.Column:
 
 
 PARTS = ("orders", "funnel", "funnel_wa", "campaigns", "dimensions", "aggregates")
+# The table group that uses up each feed's new lines.
+USED_BY = {"wa_order_lines": "orders", "app_orders": "orders", "app_funnel_events": "funnel",
+           "wa_funnel_events": "funnel_wa", "campaign_reports": "campaigns"}
 
 
 class WarehouseRun:
@@ -60,7 +67,8 @@ class WarehouseRun:
 
     ``delivery`` is a folder of feed tables, or a mapping from feed name to DataFrame (a
     streaming micro-batch); feeds missing from a mapping count as empty. ``parts`` limits the
-    run to some table groups (``PARTS``); ``high_water`` makes the app funnel keep every
+    run to some table groups (``PARTS``; order facts and dimensions are always built together, as
+    both come from the order feeds); ``high_water`` makes the app funnel keep every
     export's new rows (continuous loading) instead of only the newest export per series.
     """
 
@@ -72,6 +80,8 @@ class WarehouseRun:
         self.run_ts = run_ts
         self.buckets = buckets
         self.parts = set(parts)
+        if self.parts & {"orders", "dimensions"}:
+            self.parts |= {"orders", "dimensions"}
         self.high_water = high_water
         if isinstance(delivery, str):
             feeds = Feeds(spark, delivery)
@@ -82,6 +92,7 @@ class WarehouseRun:
             from ordermesh.sources.feeds import empty_feed
             self._delivered = {f: delivery[f] if f in delivery else empty_feed(spark, f)
                                for f in [*ORDER_FEEDS, *EVENT_FEEDS]}
+        self.active = [f for f in self.active if USED_BY[f] in self.parts]
         self.raw = TableStore(spark, f"{warehouse_root.rstrip('/')}/raw")
         self.tables = TableStore(spark, f"{warehouse_root.rstrip('/')}/tables")
 
@@ -113,6 +124,15 @@ class WarehouseRun:
         return new if landed is None else landed.unionByName(new, allowMissingColumns=True)
 
     def run(self, report: bool = True) -> DataFrame | None:
+        """Bring the stored tables up to date; with ``report`` the rows per table."""
+        with temporary_copies(self.spark):
+            self._run()
+        if not report:
+            return None
+        rows = [(t, self.tables.count(t)) for t in TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, rows long")
+
+    def _run(self) -> None:
         new = {f: self._new_lines(f) for f in self.active}
         for f in [*ORDER_FEEDS, *EVENT_FEEDS]:
             if f not in new:
@@ -122,7 +142,7 @@ class WarehouseRun:
         every = {f: self._all_lines(f, new[f]) for f in new}
 
         shop_map = changed_shops = dim_rest = None
-        if self.parts & {"orders", "funnel_wa", "dimensions"}:
+        if self.parts & {"orders", "funnel_wa"}:
             # Merge the stored winners with the new lines only; no rescan of landed lines.
             positions = cut_lineage(shops.restaurant_map_positioned(
                 new["wa_order_lines"], new["app_orders"], self.tables.read(SHOP_POSITIONS)), "restaurant-map")
@@ -133,8 +153,9 @@ class WarehouseRun:
         if "orders" in self.parts:
             self._write_orders(new, every, shop_map, changed_shops)
         if "funnel" in self.parts:
-            self._write_app_funnel(new)
-        if "funnel_wa" in self.parts:
+            self._write_app_funnel(new, every)
+        # Stored events follow a changed restaurant name also when only orders are loaded.
+        if "funnel_wa" in self.parts or ("orders" in self.parts and self.tables.read("fact_funnel_wa") is not None):
             self._write_wa_funnel(new, every, shop_map, changed_shops)
         if "campaigns" in self.parts:
             self._write_campaigns(new, every)
@@ -156,16 +177,12 @@ class WarehouseRun:
             # those files line by line instead of landing their lines again.
             self.raw.append(f"{feed}_files", new[feed].select("src_file").distinct())
             self.raw.append(feed, new[feed], [BUCKET] if feed in ORDER_FEEDS else None)
-        if not report:
-            return None
-        rows = [(t, self.tables.count(t)) for t in TABLES]
-        return self.spark.createDataFrame(rows, "table_name string, rows long")
 
     def _changed_shops(self, dim_rest: DataFrame) -> DataFrame:
         """Shops whose lookup entry is new or differs from the stored dimension."""
         stored_dim = self.tables.read("dim_restaurants")
         if stored_dim is None:
-            return dim_rest.select("shop_id").limit(0)
+            return dim_rest.select("shop_id")
         old = stored_dim.select("shop_id", F.col("restaurant_name").alias("_n"), F.col("seller_pincode").alias("_p"))
         cmp = dim_rest.join(old, "shop_id", "full")
         return cmp.where(~F.col("restaurant_name").eqNullSafe(F.col("_n"))
@@ -206,19 +223,23 @@ class WarehouseRun:
             wa = every["wa_order_lines"].join(touched, BUCKET, "left_semi")
             app = every["app_orders"].join(touched, BUCKET, "left_semi")
             for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
-                self.tables.overwrite_partitions(name, df, [BUCKET])
+                self.tables.overwrite_partitions(name, df, [BUCKET], touched)
         wa = new["wa_order_lines"].join(touched, BUCKET, "left_anti")
         app = new["app_orders"].join(touched, BUCKET, "left_anti")
         for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
             self.tables.append(name, df, [BUCKET])
 
-    def _write_app_funnel(self, new) -> None:
-        stored = self.tables.read("fact_funnel")
-        app_new = new["app_funnel_events"]
+    def _write_app_funnel(self, new, every) -> None:
+        files = new["app_funnel_events"].select("src_file").distinct()
+        events = every["app_funnel_events"]
         if not self.high_water:
-            app_new = funnels.newest_exports(app_new)
-        rows = funnels.high_water_rows(app_new, self.options, stored)
-        self.tables.append("fact_funnel", rows)
+            events = funnels.newest_exports(events)
+        events = events.join(files, "src_file", "left_semi")
+        stored = self.tables.read("fact_funnel")
+        if stored is not None:
+            stored = stored.join(files, "src_file", "left_anti")
+        rows = funnels.high_water_rows(events, self.options, stored)
+        self.tables.overwrite_partitions("fact_funnel", rows, ["src_file"])
 
     def _write_wa_funnel(self, new, every, shop_map, changed_shops) -> None:
         files = new["wa_funnel_events"].select("src_file")
@@ -269,15 +290,3 @@ def stored_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFra
     if name == "fact_campaigns":
         return df.select(*campaigns.FACT_CAMPAIGNS_COLUMNS)
     return df.drop(BUCKET)
-
-
-def profile(spark: SparkSession, warehouse_root: str, delivery_root: str) -> DataFrame:
-    """The load profile of a warehouse folder's stored tables."""
-    t = TableStore(spark, f"{warehouse_root.rstrip('/')}/tables")
-    raw = TableStore(spark, f"{warehouse_root.rstrip('/')}/raw")
-    shop_map_src = shops.restaurant_map_sourced(raw.read("wa_order_lines"), raw.read("app_orders"))
-    return quality.load_profile(t.read("fact_orders"), shop_map_src, t.read("fact_order_geo"),
-                                t.read("fact_funnel_wa"), t.read("dim_customers"), t.read("fact_order_items"),
-                                PLATFORMS)
-
-

@@ -142,7 +142,3 @@ def with_null_tokens(df: DataFrame, columns) -> DataFrame:
     from ordermesh.functions.text import null_tokens
 
     return df.withColumns({c: null_tokens(c) for c in columns})
-
-
-def file_order(*cols) -> list:
-    return [F.col(c) for c in (cols or LINE)]

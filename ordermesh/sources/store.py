@@ -1,5 +1,9 @@
 """A folder of Parquet tables with append, replace and partition-overwrite writes.
 
+A table that is replaced as a whole has two places, ``<name>-a`` and ``<name>-b``. A new version
+goes to the place that does not hold the current one and counts once it is complete, so a write
+that fails leaves the stored table as it was. Other tables lie in ``<name>``.
+
 Writes that read the table they replace first copy their result to the session's shared
 folder (``cut_lineage``), because Spark cannot overwrite a path it is reading. Partitioned
 overwrites use dynamic partition overwrite, so only the partitions present in the new data
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermesh.sources.storage import cut_lineage
+from ordermesh.sources.storage import cut_lineage, file_system
 
 
 class TableStore:
@@ -22,19 +26,22 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> list[str]:
+        """The places of a replaced table, that of the newest complete version first."""
+        written = {}
+        for path in (f"{self.path(name)}-a", f"{self.path(name)}-b"):
+            fs, mark = file_system(self.spark, f"{path}/_SUCCESS")
+            written[path] = fs.getFileStatus(mark).getModificationTime() if fs.exists(mark) else -1
+        return sorted(written, key=written.get, reverse=True) if max(written.values()) >= 0 else []
+
     def read(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(*self._versions(name)[:1] or [self.path(name)])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
                 return None
             raise
 
-    def read_or(self, name: str, like: DataFrame) -> DataFrame:
-        """The stored table, or an empty table shaped like ``like`` when it does not exist yet."""
-        stored = self.read(name)
-        return stored if stored is not None else like.limit(0)
-
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
@@ -50,12 +57,24 @@ class TableStore:
         staged = df if staged else cut_lineage(df, name)
         if staged.isEmpty():
             return False
-        staged.write.mode("overwrite").parquet(self.path(name))
+        older = self._versions(name)[1:] or [f"{self.path(name)}-a"]
+        staged.write.mode("overwrite").parquet(older[0])
         return True
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Rewrite only the partitions present in ``df`` (an idempotent upsert of those partitions)."""
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                             touched: DataFrame | None = None) -> None:
+        """Rewrite only the partitions present in ``df`` (an idempotent upsert of those partitions).
+
+        ``touched`` lists values of a single integer partition column, one row per partition; a
+        stored partition among them that gets no rows becomes empty.
+        """
         staged = cut_lineage(df, name)
+        stored = self.read(name) if touched is not None else None
+        if stored is not None:
+            column, = partition_by
+            emptied = touched.join(staged.select(column), column, "left_anti").join(stored.select(column), column, "left_semi")
+            for row in emptied.collect():
+                staged.limit(0).drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={row[0]}")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*partition_by).parquet(self.path(name))
 

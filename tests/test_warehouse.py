@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermesh import jobs
 from ordermesh.plans import warehouse
+from ordermesh.sources.feeds import feed_schema
+from ordermesh.sources.store import TableStore
 
 
 def as_set(df, drop=()):
@@ -60,3 +62,54 @@ def test_incremental_runs_equal_one_shot(spark, small, tmp_path):
         b = warehouse.stored_table(spark, one, name)
         assert as_set(a, drop) == as_set(b, drop), name
         assert final[name] == b.count()
+
+
+def lines(spark, feed, rows):
+    """Feed rows made up for a test: column values by name, all others null."""
+    schema = feed_schema(feed)
+    return spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
+
+
+def app_events(spark, numbers):
+    return lines(spark, "app_funnel_events", [
+        {"src_file": "app_1", "src_line": n, "action": "PDP", "event_ts": f"2025-01-01 10:00:{n:02d},5", "shop_id": "S1",
+         "customer_number": "9876543210"} for n in numbers])
+
+
+@pytest.mark.parametrize("parts", [([1, 2, 3], [4, 5, 6, 7]), ([4, 5, 6, 7], [1, 2, 3])])
+def test_export_arriving_in_two_parts_is_stored_whole(spark, tmp_path, parts):
+    for numbers in parts:
+        warehouse.WarehouseRun(spark, {"app_funnel_events": app_events(spark, numbers)}, str(tmp_path), parts=("funnel",)).run(report=False)
+    stored = warehouse.stored_table(spark, str(tmp_path), "fact_funnel")
+    assert sorted((r.row_id, r.timestamp.second) for r in stored.collect()) == [(n - 1, n) for n in range(1, 8)]
+
+
+def test_partial_run_leaves_other_groups_lines_new(spark, small, tmp_path):
+    warehouse.WarehouseRun(spark, small, str(tmp_path / "wh"), parts=("orders",)).run(report=False)
+    warehouse.WarehouseRun(spark, small, str(tmp_path / "wh"), parts=("funnel_wa", "campaigns")).run(report=False)
+    for name in ("dim_customers", "fact_orders", "fact_funnel_wa"):
+        assert as_set(warehouse.stored_table(spark, str(tmp_path / "wh"), name)) == as_set(getattr(jobs, name)(spark, small)), name
+
+
+def test_events_before_orders_get_their_restaurant_names(spark, small, tmp_path):
+    for parts in (("funnel_wa",), ("orders",)):
+        warehouse.WarehouseRun(spark, small, str(tmp_path / "wh"), parts=parts).run(report=False)
+    assert as_set(warehouse.stored_table(spark, str(tmp_path / "wh"), "fact_funnel_wa")) == as_set(jobs.fact_funnel_wa(spark, small))
+
+
+def test_failed_replace_keeps_the_stored_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for n in (3, 4, 5):
+        store.replace("t", spark.range(n))
+        assert store.read("t").count() == n
+    with pytest.raises(Exception, match="broken"):
+        store.replace("t", spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")), staged=True)
+    assert store.read("t").count() == 5
+
+
+def test_partition_without_rows_becomes_empty(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(6).withColumn("part", (F.col("id") % 3).cast("int"))
+    store.overwrite_partitions("t", rows, ["part"])
+    store.overwrite_partitions("t", rows.where("id = 0"), ["part"], rows.where("part < 2").select("part").distinct())
+    assert {r.id for r in store.read("t").collect()} == {0, 2, 5}
