@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermesh import jobs
-from ordermesh.plans import funnels
+from ordermesh.plans import funnels, quality
 from ordermesh.sources.feeds import read_feed
 
 
@@ -126,3 +126,10 @@ def test_prefix_chain_and_near_misses(spark):
     df = spark.createDataFrame(rows, "action string, event_ts string, src_file string, src_line long")
     got = {r.src_file: r.prefix_of for r in export_prefixes(df, block_size=2).collect()}
     assert got == {"s_a.csv": "s_b.csv", "s_b.csv": "s_c.csv"}
+
+
+def test_value_in_a_neighbouring_column_makes_no_prefix(spark):
+    rows = [("app_1", 1, "x", None), ("app_2", 1, None, "x"), ("app_2", 2, "y", "y"), ("app_3", 1, "x", None), ("app_3", 2, "z", "z")]
+    events = spark.createDataFrame(rows, "src_file string, src_line long, customer_number string, shop_id string")
+    found = {tuple(r) for r in quality.export_prefixes(events).collect()}
+    assert found == {("app_1", "app_3")}
