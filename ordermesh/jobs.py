@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
-from ordermesh.plans import campaigns, funnels, legacy, marts, orders, quality, shops, warehouse
+from ordermesh.plans import campaigns, customers, funnels, legacy, marts, orders, quality, shops, warehouse
 from ordermesh.sources.storage import scratch_path
 from ordermesh.sources.feeds import Feeds
 
@@ -260,6 +260,29 @@ def campaign_read_latency(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.campaign_read_latency(Warehouse(spark, root).fact_campaigns)
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return customers.abandoned_carts(w.fact_funnel, w.wa_events)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(Warehouse(spark, root).fact_orders)
+
+
+def customer_channel_profile(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return customers.customer_channel_profile(w.fact_orders, w.fact_funnel, w.wa_events, w.fact_campaigns)
+
+
+def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return customers.campaign_revenue(w.fact_campaigns, w.fact_orders)
+
+
+def dish_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return customers.dish_pairs(Warehouse(spark, root).fact_order_items)
+
+
 def conform_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return quality.conform_order_lines(Feeds(spark, root).wa_order_lines)
 

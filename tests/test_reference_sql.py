@@ -3,7 +3,7 @@
 import pytest
 
 from ordermesh import jobs
-from ordermesh.plans import campaigns, funnels, marts, orders, quality
+from ordermesh.plans import campaigns, customers, funnels, marts, orders, quality
 from tests.reference import assert_same
 
 CASES = {
@@ -15,6 +15,11 @@ CASES = {
     "agg_platform_daily": marts.AGG_PLATFORM_DAILY_SQL,
     "agg_restaurant_daily": marts.AGG_RESTAURANT_DAILY_SQL,
     "agg_customer_behavior": marts.AGG_CUSTOMER_BEHAVIOR_SQL,
+    "abandoned_carts": customers.ABANDONED_CARTS_SQL,
+    "customer_retention": customers.CUSTOMER_RETENTION_SQL,
+    "customer_channel_profile": customers.CUSTOMER_CHANNEL_PROFILE_SQL,
+    "campaign_revenue": customers.CAMPAIGN_REVENUE_SQL,
+    "dish_pairs": customers.DISH_PAIRS_SQL,
 }
 for module in (funnels, campaigns, quality):
     CASES.update(getattr(module, "REFERENCE_SQL", {}))
