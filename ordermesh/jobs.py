@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
 from ordermesh.plans import campaigns, customers, funnels, legacy, marts, orders, quality, shops, warehouse
 from ordermesh.sources.storage import scratch_path
-from ordermesh.sources.feeds import Feeds
+from ordermesh.sources.feeds import Feeds, feed_path
+from ordermesh.sources.store import TableStore
 
 
 class Warehouse:
@@ -260,6 +261,12 @@ def campaign_read_latency(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.campaign_read_latency(Warehouse(spark, root).fact_campaigns)
 
 
+def campaign_workbook_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load all delivered workbooks into the campaign fact of a new warehouse folder."""
+    files = spark.read.parquet(feed_path(root, "campaign_workbooks"))
+    return campaigns.load_campaign_workbooks(files, TableStore(spark, scratch_path(spark, "warehouse-workbooks")))
+
+
 def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return customers.abandoned_carts(w.fact_funnel, w.wa_events)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermesh.config import V6, Options
+from ordermesh.config import V5, V6, Options
 from ordermesh.functions import (
     campaign_name, clean_phone, delivery_status, local_to_utc, lower_strip, parse_time,
     pct_or_null, pct_or_zero, repaired_scheduled_date, workbook_campaign_name,
@@ -19,6 +19,9 @@ from ordermesh.functions import (
 from ordermesh.operators.asof import hour_bucket, nearest_within
 from ordermesh.operators.dedup import first_non_null
 from ordermesh.operators.measures import long_sum
+from ordermesh.sources.storage import cut_lineage, temporary_copies
+from ordermesh.sources.store import TableStore
+from ordermesh.sources.workbooks import workbook_rows
 
 FACT_CAMPAIGNS_COLUMNS = [
     "campaign_name", "campaign_id", "mobile_number", "scheduled_date", "scheduled_time",
@@ -63,6 +66,25 @@ def fact_campaigns(campaign_reports: DataFrame, run_ts: F.Column | None = None)
     return campaign_lines(campaign_reports, run_ts).select(*FACT_CAMPAIGNS_COLUMNS)
 
 
+def load_campaign_workbooks(files: DataFrame, store: TableStore) -> DataFrame:
+    """Append the reports of workbooks (``src_file``, ``content``) to the stored campaign fact; return that fact.
+
+    Files that the fact already holds are left alone, so a load can be repeated. Unreadable files
+    are listed, with the reason, in the table ``skipped_workbooks``.
+    """
+    for name in ("fact_campaigns", "skipped_workbooks"):
+        stored = store.read(name)
+        if stored is not None:
+            files = files.join(stored.select("src_file").distinct(), "src_file", "left_anti")
+    with temporary_copies(files.sparkSession):
+        rows = cut_lineage(workbook_rows(files), "workbook-rows")
+        readable = rows.where(F.col("problem").isNull())
+        fact = campaign_lines(readable, options=V5).withColumn("scheduled_date", F.col("scheduled_date").cast("date"))
+        store.append("skipped_workbooks", rows.where(F.col("problem").isNotNull()).select("src_file", "problem"))
+        store.append("fact_campaigns", fact.select("src_file", "src_line", *FACT_CAMPAIGNS_COLUMNS))
+    return store.read("fact_campaigns")
+
+
 def reader_probes(lines: DataFrame, options: Options = V6) -> DataFrame:
     """Distinct (campaign_id, phone, read time) of rows that were read by a known phone."""
     readers = lines.where((F.col("is_read") == 1) & F.col("mobile_number").isNotNull() & F.col("read_at").isNotNull())
