@@ -8,6 +8,7 @@ nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermesh.config import CAMPAIGN_LOCAL_OFFSET, PLATFORMS, V6, Options
 from ordermesh.plans import campaigns, customers, funnels, legacy, marts, orders, quality, shops, warehouse
@@ -142,7 +143,10 @@ def cancellations_by_party(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logistics_daily(spark: SparkSession, root: str) -> DataFrame:
-    return marts.logistics_daily(Warehouse(spark, root).order_base)
+    f = Feeds(spark, root)
+    no_app_orders = f.app_orders.where(F.lit(False))
+    shop_map = shops.restaurant_map(f.wa_order_lines, no_app_orders)
+    return marts.logistics_daily(orders.order_base(f.wa_order_lines, no_app_orders, shop_map, V6))
 
 
 def item_popularity(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,11 @@ def fact_campaigns(campaign_reports: DataFrame, run_ts: F.Column | None = None)
     return campaign_lines(campaign_reports, run_ts).select(*FACT_CAMPAIGNS_COLUMNS)
 
 
+def workbook_lines(reports: DataFrame, run_ts: F.Column | None = None) -> DataFrame:
+    """``campaign_lines`` of reports that came as workbooks; their scheduled day is a date."""
+    return campaign_lines(reports, run_ts, V5).withColumn("scheduled_date", F.col("scheduled_date").cast("date"))
+
+
 def load_campaign_workbooks(files: DataFrame, store: TableStore) -> DataFrame:
     """Append the reports of workbooks (``src_file``, ``content``) to the stored campaign fact; return that fact.
 
@@ -79,7 +84,7 @@ def load_campaign_workbooks(files: DataFrame, store: TableStore) -> DataFrame:
     with temporary_copies(files.sparkSession):
         rows = cut_lineage(workbook_rows(files), "workbook-rows")
         readable = rows.where(F.col("problem").isNull())
-        fact = campaign_lines(readable, options=V5).withColumn("scheduled_date", F.col("scheduled_date").cast("date"))
+        fact = workbook_lines(readable)
         store.append("skipped_workbooks", rows.where(F.col("problem").isNotNull()).select("src_file", "problem"))
         store.append("fact_campaigns", fact.select("src_file", "src_line", *FACT_CAMPAIGNS_COLUMNS))
     return store.read("fact_campaigns")

@@ -2,13 +2,13 @@
 
 * The nine-table run is driven by the master shop list: the restaurant dimension is the
   master list plus new app shops (``dim_restaurants_lookup``), orders take their restaurant
-  names from it, the WhatsApp prefix is ``GF``, four status spellings are known, the order
-  flags are booleans and the app funnel gets a reject audit table. There are no WhatsApp
+  names from it, the WhatsApp prefix is ``GF``, four status spellings are known and the app funnel gets a reject audit table. There are no WhatsApp
   funnel or campaign tables.
 * The thirteen-table intermediate run reads campaign reports from Excel workbooks and ranks
-  TOFU level with VIEW_CATALOG; otherwise it builds the same tables as the current run.
+  TOFU level with VIEW_CATALOG; its scheduled days are dates. Otherwise it builds the same tables as
+  the current run.
 
-Both write with replace semantics into a warehouse folder and return rows per table.
+In both the order flags are booleans and customers' mean order values are not rounded. Both write with replace semantics into a warehouse folder and return rows per table.
 """
 
 from __future__ import annotations
@@ -22,31 +22,29 @@ from ordermesh.sources.feeds import Feeds
 from ordermesh.sources.storage import cut_lineage
 from ordermesh.sources.store import TableStore
 
+
+def boolean_flags(fact: DataFrame) -> DataFrame:
+    return fact.withColumns({c: F.col(c) == 1 for c in ("is_cancelled", "has_coupon")})
+
+
 def v3_tables(feeds: Feeds) -> dict[str, DataFrame]:
     """The nine tables (and the reject audit) of the master-list-driven run."""
     opts = V3
     lookup = shops.dim_restaurants_lookup(feeds.shop_master, feeds.app_orders, feeds.wa_order_lines)
     names = lookup.select("shop_id", "restaurant_name", F.col("pincode").alias("seller_pincode"))
     base = cut_lineage(orders.order_base(feeds.wa_order_lines, feeds.app_orders, names, opts), "v3-orders")
-    fact = base.select(
-        *[c for c in orders.FACT_ORDERS_COLUMNS if c not in ("is_cancelled", "has_coupon")],
-        (F.col("is_cancelled") == 1).alias("is_cancelled"),
-        (F.col("has_coupon") == 1).alias("has_coupon"),
-        F.col("pincode_raw").alias("delivery_pincode"),
-    )
-    numeric = fact.withColumns({"is_cancelled": F.col("is_cancelled").cast("int"),
-                                "has_coupon": F.col("has_coupon").cast("int")})
+    fact = base.select(*orders.FACT_ORDERS_COLUMNS, F.col("pincode_raw").alias("delivery_pincode"))
     fact_funnel = funnels.fact_funnel(feeds.app_funnel_events, opts).drop("funnel_source")
     return {
         "dim_restaurants": lookup,
         "dim_customers": orders.dim_customers(feeds.wa_order_lines, feeds.app_orders, opts),
-        "fact_orders": fact,
+        "fact_orders": boolean_flags(fact),
         "fact_order_items": orders.fact_order_items(feeds.wa_order_lines, feeds.app_orders, opts),
         "fact_funnel": fact_funnel,
-        "agg_platform_daily": marts.agg_platform_daily(numeric),
-        "agg_restaurant_daily": marts.agg_restaurant_daily(numeric),
+        "agg_platform_daily": marts.agg_platform_daily(fact),
+        "agg_restaurant_daily": marts.agg_restaurant_daily(fact),
         "agg_funnel_conversion": funnels.agg_funnel_conversion(fact_funnel),
-        "agg_customer_behavior": marts.agg_customer_behavior(numeric),
+        "agg_customer_behavior": marts.agg_customer_behavior(fact, mean_places=None),
         "funnel_reject_audit": funnels.app_funnel_reject_audit(feeds.app_funnel_events),
     }
 
@@ -74,13 +72,13 @@ def v5_tables(feeds: Feeds, campaign_reports: DataFrame, run_ts=None) -> dict[st
     fact_orders = orders.fact_orders(base)
     fact_funnel = funnels.fact_funnel(feeds.app_funnel_events, opts)
     fact_wa = cut_lineage(funnels.fact_funnel_wa(feeds.wa_funnel_events, shop_map, opts), "v5-wa")
-    lines = campaigns.campaign_lines(campaign_reports, run_ts, opts)
+    lines = campaigns.workbook_lines(campaign_reports, run_ts)
     restaurant_daily = marts.agg_restaurant_daily(fact_orders).drop("coupon_orders")
-    behavior = marts.agg_customer_behavior(fact_orders).drop("cancellation_rate")
+    behavior = marts.agg_customer_behavior(fact_orders, mean_places=None).drop("cancellation_rate")
     return {
         "dim_restaurants": shops.dim_restaurants(shop_map).drop("seller_name"),
         "dim_customers": orders.dim_customers(feeds.wa_order_lines, feeds.app_orders, opts),
-        "fact_orders": fact_orders,
+        "fact_orders": boolean_flags(fact_orders),
         "fact_order_items": orders.fact_order_items(feeds.wa_order_lines, feeds.app_orders, opts),
         "fact_order_geo": orders.fact_order_geo(base),
         "fact_funnel": fact_funnel,

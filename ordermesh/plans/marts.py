@@ -37,8 +37,11 @@ def agg_restaurant_daily(fact_orders: DataFrame) -> DataFrame:
     ).withColumn("cancellation_rate", pct_of_at_least_one("cancelled_count", "order_count", 2))
 
 
-def agg_customer_behavior(fact_orders: DataFrame) -> DataFrame:
-    """Loyalty profile per clean phone: counts, spend, dates, platforms, segment."""
+def agg_customer_behavior(fact_orders: DataFrame, mean_places: int | None = 2) -> DataFrame:
+    """Loyalty profile per clean phone: counts, spend, dates, platforms, segment.
+
+    ``mean_places=None`` leaves the mean order value unrounded.
+    """
     agg = fact_orders.where(F.col("customer_contact").isNotNull()).groupBy("customer_contact").agg(
         F.count("order_id").alias("total_orders"),
         exact_sum("order_value").alias("total_gmv"),
@@ -52,7 +55,7 @@ def agg_customer_behavior(fact_orders: DataFrame) -> DataFrame:
     )
     return agg.select(
         "customer_contact", "total_orders", "total_gmv",
-        round_half_even("_mean", 2).alias("avg_order_value"),
+        (F.col("_mean") if mean_places is None else round_half_even("_mean", mean_places)).alias("avg_order_value"),
         "total_discount", "first_order_date", "last_order_date", "platforms_used",
         "cancelled_orders", "coupon_usage",
         customer_segment("total_orders").alias("customer_segment"),
