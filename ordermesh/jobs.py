@@ -241,7 +241,7 @@ def campaign_attribution_ist(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_converters(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return campaigns.campaign_converters(w.campaign_lines, w.fact_funnel_wa)
+    return campaigns.campaign_converters(w.campaign_lines, w.wa_events)
 
 
 def campaign_browse_chain(spark: SparkSession, root: str) -> DataFrame:

@@ -83,3 +83,21 @@ def nearest_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], pr
     )
     unmatched = probes.where(missing(probe_ts))
     return matched.unionByName(unmatched.withColumn(out_col, F.lit(None).cast("timestamp_ntz")))
+
+
+def count_until(points: DataFrame, events: DataFrame, key: str, ts: str, out_col: str) -> DataFrame:
+    """Add to every point how many events of its key happened up to its time, that moment included.
+
+    ``ts`` names the time of both; null keys and times match nothing and are left out. A running
+    count within a key's hour is added to that of the hours before, so no task holds all rows of a key.
+    """
+    known = F.col(key).isNotNull() & F.col(ts).isNotNull()
+    counted = events.where(known).groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
+    both = points.where(known).select(key, ts, F.struct(*points.columns).alias("_point")) \
+        .unionByName(counted, allowMissingColumns=True).withColumn("_b", hour_bucket(F.col(ts)))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.groupBy(key, "_b").agg(F.sum("_n").alias("_n")) \
+        .select(key, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    hour = Window.partitionBy(key, "_b").orderBy(ts, F.col("_point").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn("_n", F.coalesce(F.sum("_n").over(hour), F.lit(0))).where(F.col("_point").isNotNull()) \
+        .join(hours, [key, "_b"]).select("_point.*", (F.col("_before") + F.col("_n")).alias(out_col))

@@ -8,7 +8,7 @@ and orders very often never produces all of its read-order pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.config import V5, V6, Options
@@ -16,7 +16,7 @@ from ordermesh.functions import (
     campaign_name, clean_phone, delivery_status, local_to_utc, lower_strip, parse_time,
     pct_or_null, pct_or_zero, repaired_scheduled_date, workbook_campaign_name,
 )
-from ordermesh.operators.asof import hour_bucket, nearest_within
+from ordermesh.operators.asof import count_until, nearest_within
 from ordermesh.operators.dedup import first_non_null
 from ordermesh.operators.measures import long_sum
 from ordermesh.sources.storage import cut_lineage, temporary_copies
@@ -153,23 +153,21 @@ def attribution_summary(lines: DataFrame, fact_wa: DataFrame, options: Options)
 def campaign_converters(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:
     """The phones behind each campaign's conversions, first qualifying order, order count.
 
-    Each order is paired only with campaigns that have a read of its phone in the preceding
-    day's hour buckets (so candidate pairs scale with real attributions, not with all reads),
-    then the latest read at or before the order decides whether it qualifies.
+    Orders are counted, not paired with reads: each read adds the orders up to the end of its
+    window less those up to its start, or up to the end of the phone's previous window where the two overlap.
     """
     probes = reader_probes(lines, options).where(F.col("campaign_id").isNotNull())
-    hours = options.attribution_hours
-    reach = probes.select("campaign_id", "mobile_number", hour_bucket(F.col("read_at")).alias("_rb")).distinct() \
-        .withColumn("_b", F.explode(F.sequence(F.col("_rb"), F.col("_rb") + F.lit(hours)))) \
-        .select("campaign_id", "mobile_number", "_b").distinct()
-    orders = wa_orders(fact_wa).drop("campaign_id").where(F.col("mobile_number").isNotNull() & F.col("timestamp").isNotNull()) \
-        .withColumn("_b", hour_bucket(F.col("timestamp")))
-    candidates = orders.join(reach, ["mobile_number", "_b"]).drop("_b")
-    matched = nearest_within(candidates, probes, ["campaign_id", "mobile_number"], "timestamp", "read_at", hours, "prev")
-    return matched.where(F.col("match_ts").isNotNull()).groupBy("campaign_id", "mobile_number").agg(
-        F.min("timestamp").alias("first_order_at"),
-        F.countDistinct("src_file", "row_id").alias("qualifying_orders"),
-    )
+    orders = wa_orders(fact_wa).select("mobile_number", "timestamp")
+    keys = ["campaign_id", "mobile_number"]
+    span = F.make_dt_interval(F.lit(0), F.lit(options.attribution_hours))
+    ends = F.col("read_at") + span
+    before = F.greatest(F.col("read_at") - F.expr("INTERVAL '0.000001' SECOND"), F.lag(ends).over(Window.partitionBy(*keys).orderBy("read_at")))
+    edges = F.array(F.struct(ends.alias("timestamp"), F.lit(1).alias("sign")), F.struct(F.col("before").alias("timestamp"), F.lit(-1).alias("sign")))
+    counted = count_until(probes.withColumn("before", before).select(*keys, F.inline(edges)), orders, "mobile_number", "timestamp", "n") \
+        .groupBy(*keys).agg(F.sum(F.col("sign") * F.col("n")).alias("qualifying_orders"))
+    first = nearest_within(probes, orders, ["mobile_number"], "read_at", "timestamp", options.attribution_hours) \
+        .groupBy(*keys).agg(F.min("match_ts").alias("first_order_at")).where(F.col("first_order_at").isNotNull())
+    return first.join(counted, keys)
 
 
 def campaign_browse_chain(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ordermesh.operators.asof import nearest_within
+from ordermesh.operators.asof import count_until, nearest_within
 from ordermesh.operators.dedup import first_non_null, keep_first, keep_last
 from ordermesh.operators.joins import anti_join_null_safe
 from ordermesh.operators.measures import exact_sum
@@ -123,3 +123,14 @@ def test_phones_in_scientific_notation_of_any_size(spark):
     texts = {"9.8e20": "0000000000", "9.800000001E9": "9800000001", "9.19800000001e+11": "9800000001", "98e-1": None, "9.8000000015e9": "9800000001"}
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.p for r in rows.select("t", clean_phone("t").alias("p")).collect()} == texts
+
+
+def test_count_until_matches_brute_force(spark):
+    start = dt.datetime(2026, 3, 1)
+    rng = random.Random(5)
+    moments = lambda n: [(rng.choice(["a", "b", None]), start + dt.timedelta(minutes=30 * rng.randrange(200))) for _ in range(n)]
+    points, events = moments(60), moments(300)
+    kind = "k string, t timestamp_ntz"
+    got = count_until(spark.createDataFrame(points, kind), spark.createDataFrame(events, kind), "k", "t", "n").collect()
+    want = [(k, t, sum(a == k and b <= t for a, b in events)) for k, t in points if k]
+    assert sorted(map(tuple, got)) == sorted(want)
