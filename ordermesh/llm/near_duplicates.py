@@ -7,6 +7,11 @@ region: where few documents share the first values, all of them are compared; in
 those that stand next to each other and so share the longest prefixes. Every candidate pair is
 confirmed on the full shingle sets.
 
+In a crowd, a text and its separately edited copies may stand far apart: the copies are like the
+text, but not like each other. So each member of a crowd that links have not joined is also
+compared with the crowd's most central documents, those that agree with most of its common
+min-hashes. This is repeated with the members still apart until it adds no link.
+
 Texts with equal shingle sets are brought together first and take part once. Orders are cut
 into ranges of equal size, so no value, however common, falls to one task; documents at the
 cuts are compared in a pass of their own.
@@ -32,6 +37,8 @@ TREES, DEPTH = 16, 6
 #: Neighbours share at least so many min-hashes; regions of up to ALL documents are compared
 #: pair by pair, larger ones within NEXT places.
 LEAST, ALL, NEXT = 2, 12, 3
+#: Central documents of a larger region that all its members are compared with at a time.
+CENTRES = 2
 #: Four bits of each of 64 min-hashes travel with a document; neighbours that agree in fewer than
 #: AGREE of them are no candidates. Documents at the limit of 75 % agree in 49, give or take 3.4.
 SKETCH, AGREE = 64, 33
@@ -136,6 +143,59 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     return found.unionAll(ends).where("a < b").select("a", "b").distinct()
 
 
+def central(region: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Places of the ``CENTRES`` rows of each region whose four-bit values are the most common there."""
+    order = np.argsort(region, kind="stable")
+    values = np.stack((sketch & 15, sketch >> 4), 2).reshape(len(sketch), -1).astype(np.int64) + 16 * np.arange(2 * sketch.shape[1])
+    found = [np.zeros(0, np.int64)]
+    for rows in np.split(order, np.flatnonzero(np.diff(region[order])) + 1):
+        own = values[rows]
+        score = np.bincount(own.ravel(), minlength=1)[own].sum(1)
+        found.append(rows[np.argsort(-score, kind="stable")[:CENTRES]])
+    return np.concatenate(found)
+
+
+def _crowds(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """(region, doc_id, sketch) for regions of more than ``ALL`` documents that ``labels`` do not all join."""
+    places = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    rows = _labelled(profiles.select("doc_id", "signature", "sketch"), labels).select("doc_id", "component", "sketch", "signature", places)
+    rows = rows.select(F.expr(f"xxhash64(tree, substring(signature, tree * {4 * DEPTH} + 1, {4 * LEAST}))").alias("region"), "doc_id", "component", "sketch")
+    apart = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return rows.join(apart.where((F.col("n") > ALL) & (F.col("low") < F.col("high"))).select("region"), "region", "left_semi").drop("component")
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with the component of their doc_id, which is the document itself where it has no links."""
+    return rows.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The most central members of each region: first of each batch's share of it, then of those."""
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                sketch = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(batch), -1)
+                yield batch.take(pa.array(central(batch.column(0).to_numpy(), sketch)))
+
+    kinds = "region long, doc_id long, sketch binary"
+    some = members.select("region", "doc_id", "sketch").mapInArrow(choose, kinds)
+    return some.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(choose, kinds)
+
+
+def _central_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of a region's members and centres that lie in different components."""
+    def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1) for i in (2, 3))
+                yield batch.select([0, 1]).filter(pa.array(agreement(left, right) >= AGREE))
+
+    others = centres.select("region", *(F.col(c).alias(f"centre_{c}") for c in ("doc_id", "component", "sketch")))
+    both = members.join(others, "region").where("component != centre_component")
+    return both.select(F.least("doc_id", "centre_doc_id").alias("a"), F.greatest("doc_id", "centre_doc_id").alias("b"), "sketch", "centre_sketch") \
+        .mapInArrow(alike, "a long, b long").distinct()
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
@@ -146,6 +206,16 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
+def _confirmed(docs: DataFrame, pairs: DataFrame, similar: int) -> DataFrame:
+    """Those of ``pairs`` whose full shingle sets share ``similar`` percent of their union."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = cut_lineage(_sets(rows_by_id(docs, wanted)), "shingle-sets")
+    left = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
+    both = left.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
+    shared = F.size(F.array_intersect("left", "right"))
+    return both.where(100 * shared >= similar * (F.size("left") + F.size("right") - shared)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id and kept.
 
@@ -160,15 +230,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same = usable.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     firsts = cut_lineage(same.select("first", "print", "n_shingles", "n"), "distinct-sets")
     single = usable.join(firsts.select(F.col("first").alias("doc_id"), "print", "n_shingles"), ["doc_id", "print", "n_shingles"], "left_semi")
-    pairs = cut_lineage(_candidates(single), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(_sets(rows_by_id(docs, wanted)), "shingle-sets")
-    left = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
-    both = left.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    links = both.where(100 * shared >= similar * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    links = cut_lineage(_confirmed(docs, cut_lineage(_candidates(single), "candidates"), similar), "near-links")
     copies = usable.join(firsts.where("n > 1"), ["print", "n_shingles"]).where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    components = connected_components(links.unionAll(copies))
+    links = links.unionAll(copies)
+    components = connected_components(links)
+    crowds = cut_lineage(_crowds(single, components), "crowds")
+    served = None
+    while not crowds.isEmpty():
+        members = cut_lineage(_labelled(crowds, components), "crowd-members")
+        # Members that are joined with an earlier centre of their region need no other.
+        apart = members if served is None else members.join(_labelled(served, components).select("region", "component").distinct(), ["region", "component"], "left_anti")
+        centres = cut_lineage(_labelled(_centres(apart), components), "centres")
+        pairs = cut_lineage(_central_pairs(members, centres), "central-pairs")
+        if pairs.isEmpty():
+            break
+        added = cut_lineage(_confirmed(docs, pairs, similar), "central-links")
+        if added.isEmpty():
+            break
+        links = links.unionAll(added)
+        components = connected_components(links)
+        centres = centres.select("region", "doc_id")
+        served = centres if served is None else served.unionAll(centres)
     result = profiles.join(components, profiles["doc_id"] == components["node"], "left")
     component = F.coalesce("component", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),

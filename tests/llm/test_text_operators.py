@@ -128,6 +128,19 @@ def test_near_duplicates_and_passages(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == passages.repeated_passages(empty).count() == 0
 
 
+def test_separately_edited_copies_are_joined_through_their_text(spark):
+    # Made up: one text, and copies with ten words changed in each, which are like the text but not like each other.
+    pick, words = random.Random(8), [f"w{i}" for i in range(500)]
+    rows = [(500, " ".join(words))]
+    for i in [*range(500), *range(501, 1001)]:
+        copy = list(words)
+        for k, at in enumerate(pick.sample(range(500), 10)):
+            copy[at] = f"x{i}y{k}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 1001 and {r.component_id for r in found} == {0}
+
+
 def test_licenses_match_only_mandatory_wording(docs, empty):
     template = licenses.Template("<<optional>>kindly<<end>> use this <<replace:2>> freely")
     words = b"kindly use this new tool freely use this freely use this not so very freely".split()
