@@ -27,8 +27,11 @@ from ordermesh.sources.storage import cut_lineage
 BLANKS, SYMBOLS, CAPITALS = b" \t\n\r\x0b\x0c", b"#*$%&|<>", bytes(range(65, 91))
 #: Texts below this many words, or with more than this percentage of repeated words, fail outright.
 MIN_WORDS, MAX_REPEATED = 50, 50
-#: The closest part that carries the estimate, and the concentration steps that find it.
-CLOSEST, STEPS = 0.75, 3
+#: The closest part that carries the estimate, and the concentration steps that find it. Half
+#: withstands the most rows that do not belong, such as the copies of one text.
+CLOSEST, STEPS = 0.5, 3
+#: How much wider normal data of five shares scatter than their closest half.
+CONSISTENT = 1.912
 #: Groups with fewer rows are estimated together with others of their language, then of all languages.
 MIN_GROUP = 200
 #: Each share with the spread that every group is granted at least.
@@ -130,8 +133,9 @@ def _estimate(rows: DataFrame, share: float) -> DataFrame:
         *(F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"q{i}_{j}") for i, j in pairs))
     order = Window.partitionBy("group").orderBy("class")
     sums = sums.withColumn("before", F.sum("n").over(order) - F.col("n")).withColumn("all", F.sum("n").over(Window.partitionBy("group")))
-    near = F.col("before") < share * F.col("all")
-    total = lambda c: F.sum(F.when(near, F.col(c)))
+    # The class in which the share ends counts for as much as is still needed.
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (share * F.col("all") - F.col("before")) / F.col("n")))
+    total = lambda c: F.sum(part * F.col(c))
     moments = sums.groupBy("group").agg(
         total("n").alias("n"), F.array(*(total(f"s{i}") for i in range(d))).alias("s"),
         F.array(*(total(f"q{i}_{j}") for i, j in pairs)).alias("q"),
@@ -146,7 +150,7 @@ def _estimate(rows: DataFrame, share: float) -> DataFrame:
                 scatter = np.zeros((d, d))
                 for (i, j), q in zip(pairs, row.q, strict=True):
                     scatter[i, j] = scatter[j, i] = q / row.n - mean[i] * mean[j]
-                scatter += np.diag(floors**2)
+                scatter = CONSISTENT * scatter + np.diag(floors**2)
                 found.append((row.group, mean.tolist(), np.linalg.inv(scatter).ravel().tolist(), 2 ** ((row.median + 1) / 64)))
             yield pd.DataFrame(found, columns=["group", "mean", "precision", "median"])
 

@@ -97,6 +97,14 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality.quality_outliers(empty).count() == 0
 
 
+def test_copies_of_junk_do_not_pass_as_usual(spark):
+    # Made up: a third of the source's rows are one text full of symbols.
+    junk = prose(999, 100).replace(" ", "| ")
+    rows = [(i, junk if i % 3 == 0 else prose(i, 100), "en", "a", 0, "", 0) for i in range(600)]
+    found = quality.quality_outliers(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.base_failed for r in found) and all(r.kept == (r.row.doc_id % 3 > 0) for r in found)
+
+
 def test_leaks_are_found_whole_and_wand_equals_brute_force(spark, docs, empty):
     items = spark.createDataFrame([(1, prose(3, 60), None), (2, prose(50, 40), "left bank"), (3, None, None), (None, "x", "y")],
                                   "item_id long, question string, answer string")
