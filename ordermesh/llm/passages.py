@@ -126,14 +126,26 @@ def _passages(links: DataFrame) -> DataFrame:
             .where(F.bit_count("hashes") >= ENOUGH).drop("passage", "hashes"))
 
 
-def common_stretch(mine: np.ndarray, other: np.ndarray, similar: float = SIMILAR) -> tuple[int, int, float]:
-    """The stretch of ``mine`` with the most shingles in ``other`` beyond the share ``similar``: start, end, its share."""
+def common_stretches(mine: np.ndarray, other: np.ndarray, width: int, similar: float = SIMILAR) -> list[tuple[int, int, float]]:
+    """Separate stretches of ``mine``, ``width`` long at least, with more than the share ``similar`` in ``other``: start, end, share.
+
+    The stretch with the most shingles beyond that share comes first out of the whole, then out of what lies on either side.
+    """
     there = np.isin(mine, other)
     gain = np.concatenate(([0.0], np.cumsum(np.where(there, 1 - similar, -similar))))
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    start = int(np.argmin(gain[:end + 1]))
-    return start, end, float(there[start:end].mean()) if end > start else 0.0
+    found, left = [], [(0, len(mine))]
+    while left:
+        low, high = left.pop()
+        if high - low < width:
+            continue
+        part = gain[low:high + 1]
+        end = int(np.argmax(part - np.minimum.accumulate(part)))
+        start, end = low + int(np.argmin(part[:end + 1])), low + end
+        if end > start:
+            left += [(low, start), (end, high)]
+            if end - start >= width:
+                found.append((start, end, float(there[start:end].mean())))
+    return sorted(found)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS) -> DataFrame:
@@ -169,8 +181,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             rows = []
             for doc, first, other, other_first, a, b in zip(*batch.columns, strict=True):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
-                start, end, share = common_stretch(a, b)
-                if end - start >= width:
+                for start, end, share in common_stretches(a, b, width):
                     places = np.flatnonzero(np.isin(b, a[start:end]))
                     at, to = first.as_py() + start, max(0, other_first.as_py())
                     rows.append((doc.as_py(), at, at + end - start + SIZE - 1, other.as_py(), to + int(places[0]), to + int(places[-1]) + SIZE, share))

@@ -136,6 +136,12 @@ def test_near_duplicates_and_passages(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == passages.repeated_passages(empty).count() == 0
 
 
+def test_two_passages_of_the_same_documents_are_both_found(spark):
+    rows = [(i, " ".join((prose(20, 60), prose(30 + i, 25), prose(21, 60)))) for i in (1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {(i, a, a + 60) for i in (1, 2) for a in (0, 85)}
+
+
 def test_separately_edited_copies_are_joined_through_their_text(spark):
     # Made up: one text, and copies with ten words changed in each, which are like the text but not like each other.
     pick, words = random.Random(8), [f"w{i}" for i in range(500)]
