@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import byte_bpe, chat, decontamination, licenses, near_duplicates, passages, personal_data, quality, token_files, warc
+from ordermesh.llm import (byte_bpe, chat, decontamination, licenses, near_duplicates, passages, personal_data, quality,
+                           secret_ledger, token_files, warc, whitening)
 from ordermesh.sources.storage import scratch_path
+from ordermesh.sources.store import TableStore
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -131,3 +133,19 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, personal_data.PATTERN_KINDS),
                         F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"), listed(F.concat("patterns", "added")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings, centred and whitened, a row for each of the first components."""
+    found = whitening.whitened_components(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return found.select("row.vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in all documents, scanned with a new ledger: counts by kind, a digest of the base rules' places, and all places."""
+    found = secret_ledger.scan_versions(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), TableStore(spark, scratch_path(spark, "secrets")))
+    base = [r.kind for r in secret_ledger.BASE_RULES]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(count, base), F.sha2(listed(F.filter("findings", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"))
