@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.llm import (byte_bpe, chat, decontamination, licenses, near_duplicates, passages, personal_data, quality,
-                           secret_ledger, token_files, warc, whitening)
+                           ranked_search, secret_ledger, token_files, warc, whitening)
 from ordermesh.sources.storage import scratch_path
 from ordermesh.sources.store import TableStore
 
@@ -149,3 +149,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("row.doc_id", *map(count, base), F.sha2(listed(F.filter("findings", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
