@@ -221,7 +221,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, top: int = 10, doc_id: str
 
     A term is a run of ASCII digits and letters and of non-ASCII characters, with A-Z in lower case. Equal scores
     rank by ascending doc_id, and documents that share no term with the item are not listed. Texts
-    that are null or without terms match nothing. Repeated items count once; documents without id
+    that are null or without terms match nothing. Repeated items count once, and different texts of one item
+    share its ranks; documents without id
     are counted but not listed, and rows that repeat an id are documents of their own.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
