@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,9 @@ BLANKS = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000,
 BLANK_RUN = re.compile(f"[{BLANKS}] ")
 PIECES = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words and their ids that a task remembers; later ones are encoded anew in each batch.
-MEMO_WORDS, IDS_PER_WORD = 800_000, 10
-#: The same for ``encode_texts``, whose tasks often share memory with tasks that decode.
-SMALL_MEMO = 150_000
+#: Distinct words that a Python worker remembers, and their ids at most. When there are more, those
+#: seen once are forgotten first; words of more than LONG ids are not kept.
+MEMO_WORDS, IDS_PER_WORD, LONG = 200_000, 10, 64
 
 
 @lru_cache(1)
@@ -93,8 +92,8 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class _Words(dict):
     """Numbers words in order of appearance."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, words: Iterable[str] = ()):
+        super().__init__((w, i) for i, w in enumerate(words))
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -103,14 +102,19 @@ class _Words(dict):
         return n
 
 
+def _key(piece: str) -> str:
+    """A piece with one leading space goes by what follows it; a space marks every other piece."""
+    return piece[1:] if piece[0] == " " and piece[1:2] != " " else " " + piece
+
+
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before."""
+    """Encodes texts word by word, remembering the ids of words that are seen again."""
 
     def __init__(self, source: str, memo_words: int = MEMO_WORDS):
         self.tokenizer, self.memo_words = load_tokenizer(source), memo_words
         self.bytes = ByteDecoder(source).lengths
         self.words = _Words()
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.lengths, self.seen = (np.zeros(0, np.int64) for _ in range(3))
         self.pool = np.zeros(0, np.uint32)
 
     def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +143,17 @@ class WordEncoder:
         out[spread(starts[alone], lengths[alone])] = list(chain.from_iterable(single))
         return out, lengths
 
+    def _forget(self) -> None:
+        """Keep up to half the words that may be remembered, those seen most often."""
+        seen = np.where(self.lengths > LONG, 0, self.seen)
+        half = self.memo_words // 2
+        least = max(2, int(np.partition(seen, -half)[-half]) + 1 if half and len(seen) > half else 2)
+        kept = seen >= least
+        self.words = _Words(compress(self.words, kept.tolist()))
+        self.pool = self.pool[spread(self.starts[kept], self.lengths[kept])]
+        self.lengths, self.seen = self.lengths[kept], self.seen[kept] // 2 + 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text (null: none)."""
         pieces = []
@@ -146,38 +161,35 @@ class WordEncoder:
             if not text:
                 pieces.append(())
             elif BLANK_RUN.search(text):
-                pieces.append(PIECES.findall(text))
+                pieces.append([_key(p) for p in PIECES.findall(text)])
             else:
-                # A word's key stands for the word with its space; only the first may have none.
                 words = text.split(" ")
-                first = words[0]
-                pieces.append([" " + w for w in words])
-                pieces[-1][0] = first
-                if not first:
-                    del pieces[-1][0]
+                if words[0]:
+                    words[0] = " " + words[0]
+                else:
+                    del words[0]
+                pieces.append(words)
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         codes = np.fromiter(map(self.words.__getitem__, chain.from_iterable(pieces)), np.int64, int(counts.sum()))
-        starts, spans, pool, new = self.starts, self.lengths, self.pool, self.words.new
-        if new:
-            found, each = self._ids_of(new)
-            starts = np.concatenate((starts, len(pool) + np.cumsum(each) - each))
-            spans, pool = np.concatenate((spans, each)), np.concatenate((pool, found))
+        if self.words.new:
+            found, each = self._ids_of([w[1:] if w[:1] == " " else " " + w for w in self.words.new])
+            self.starts = np.concatenate((self.starts, len(self.pool) + np.cumsum(each) - each))
+            self.lengths, self.pool = np.concatenate((self.lengths, each)), np.concatenate((self.pool, found))
+            self.seen = np.concatenate((self.seen, np.zeros(len(each), np.int64)))
             self.words.new = []
-            if len(self.words) <= self.memo_words and len(pool) <= self.memo_words * IDS_PER_WORD:
-                self.starts, self.lengths, self.pool = starts, spans, pool
-            else:
-                for word in new:
-                    del self.words[word]
-        lengths = spans[codes]
-        ids = pool[spread(starts[codes], lengths)]
+        self.seen += np.bincount(codes, minlength=len(self.seen))
+        lengths = self.lengths[codes]
+        ids = self.pool[spread(self.starts[codes], lengths)]
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
+        if len(self.words) > self.memo_words or len(self.pool) > self.memo_words * IDS_PER_WORD:
+            self._forget()
         return ids, np.diff(ends)
 
 
 @lru_cache(1)
-def word_encoder(source: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
+def word_encoder(source: str) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(source, memo_words)
+    return WordEncoder(source)
 
 
 class ByteDecoder:
@@ -223,7 +235,7 @@ def encode_texts(df: DataFrame, source: str, text: str = "text", keep: list[str]
     schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep), "ids binary"])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(source, SMALL_MEMO)
+        encoder = word_encoder(source)
         for part, texts in text_slices(batches, "_text"):
             ids = binary_rows(*encoder.encode(texts))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*keep, "ids"])
