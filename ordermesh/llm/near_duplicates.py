@@ -10,7 +10,10 @@ confirmed on the full shingle sets.
 In a crowd, a text and its separately edited copies may stand far apart: the copies are like the
 text, but not like each other. So each member of a crowd that links have not joined is also
 compared with the crowd's most central documents, those that agree with most of its common
-min-hashes. This is repeated with the members still apart until it adds no link.
+min-hashes. This is repeated with the members still apart until it adds no link. Two members may
+also be more like each other than like the rest, as when many texts follow one template. So the members
+get signatures once more, without the shingles of the crowd's central documents: only what is left
+tells such a pair apart, and one common min-hash of it makes a candidate.
 
 Texts with equal shingle sets are brought together first and take part once. Orders are cut
 into ranges of equal size, so no value, however common, falls to one task; documents at the
@@ -42,15 +45,17 @@ CENTRES = 2
 #: Four bits of each of 64 min-hashes travel with a document; neighbours that agree in fewer than
 #: AGREE of them are no candidates. Documents at the limit of 75 % agree in 49, give or take 3.4.
 SKETCH, AGREE = 64, 33
+#: Min-hashes of what sets a member of a crowd apart.
+OWN = 32
 #: Percentage of the union that two documents must share.
 SIMILAR = 75
 
 
-def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``TREES`` signatures of ``DEPTH`` min-hashes for each non-empty set, as 32-bit values."""
+def signatures(values: np.ndarray, counts: np.ndarray, hashes: int = TREES * DEPTH) -> np.ndarray:
+    """``hashes`` min-hashes for each non-empty set, as 32-bit values; ``DEPTH`` of them make a signature."""
     starts = (np.cumsum(counts) - counts)[counts > 0]
-    out = np.empty((len(starts), TREES * DEPTH), np.uint32)
-    seeds = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
+    out = np.empty((len(starts), hashes), np.uint32)
+    seeds = mixed(np.arange(1, hashes + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
     for k, seed in enumerate(seeds if len(starts) else []):
         out[:, k] = np.minimum.reduceat((values * seed) >> np.uint64(32), starts)
     return out
@@ -102,10 +107,10 @@ def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*a, np.zeros(0, np.int64)]), np.concatenate([*b, np.zeros(0, np.int64)])
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
+def _candidates(profiles: DataFrame, trees: int = TREES) -> DataFrame:
     """Distinct pairs (a, b), a < b, of neighbours in any order."""
     width = 4 * DEPTH
-    rows = profiles.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature", "sketch")
+    rows = profiles.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature", "sketch")
     rows = rows.select("tree", F.expr(f"concat(substring(signature, tree * {width} + 1, {width}), sketch)").alias("key"), "doc_id")
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,6 +211,26 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
+def _own_profiles(docs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """(doc_id, signature, sketch) of each member of ``crowds``, from the shingles that its largest crowd's centres lack."""
+    sizes = crowds.groupBy("region").agg(F.count("*").alias("n"))
+    largest = cut_lineage(crowds.join(sizes, "region").groupBy("doc_id").agg(F.max_by(F.struct("region", "sketch"), F.struct("n", "region")).alias("x")).select("doc_id", "x.*"), "largest-crowds")
+    sets = cut_lineage(_sets(rows_by_id(docs, largest.select("doc_id"))), "crowd-sets")
+    usual = _centres(largest).select("region", "doc_id").join(sets, "doc_id").groupBy("region").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("usual"))
+    own = largest.join(sets, "doc_id").join(usual, "region").select("doc_id", "sketch", F.array_except("shingles", "usual").alias("own")).where(F.size("own") > 0)
+
+    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                counts = batch.column(2).value_lengths().to_numpy().astype(np.int64)
+                hashes = signatures(batch.column(2).flatten().to_numpy().view(np.uint64), counts, OWN).astype(">u4")
+                # Each min-hash stands twice, as two equal values make neighbours; the next ones order large groups.
+                rows = np.stack([hashes, *(np.roll(hashes, -k, 1) for k in range(DEPTH - 1))], 2)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary()), batch.column(1)], ["doc_id", "signature", "sketch"])
+
+    return own.select("doc_id", "sketch", "own").mapInArrow(profile, "doc_id long, signature binary, sketch binary")
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, similar: int) -> DataFrame:
     """Those of ``pairs`` whose full shingle sets share ``similar`` percent of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -251,6 +276,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         components = connected_components(links)
         centres = centres.select("region", "doc_id")
         served = centres if served is None else served.unionAll(centres)
+    crowds = cut_lineage(_crowds(single, components), "crowds") if served is not None else crowds
+    if not crowds.isEmpty():
+        alike = _labelled(_candidates(_own_profiles(docs, crowds), OWN).withColumnRenamed("a", "doc_id"), components).withColumnsRenamed({"doc_id": "a", "component": "left"})
+        alike = _labelled(alike.withColumnRenamed("b", "doc_id"), components).where(F.col("left") != F.col("component")).select("a", F.col("doc_id").alias("b"))
+        added = cut_lineage(_confirmed(docs, cut_lineage(alike, "own-pairs"), similar), "own-links")
+        if not added.isEmpty():
+            components = connected_components(links.unionAll(added))
     result = profiles.join(components, profiles["doc_id"] == components["node"], "left")
     component = F.coalesce("component", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),

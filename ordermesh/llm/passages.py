@@ -6,7 +6,8 @@ window, a node of the Cartesian tree over the text's hashes, and a text has few
 as wide as the shortest passage sought. Two documents with a common passage have windows with
 the same smallest shingle under every hash function, and nearly the same passage under most.
 
-Windows are sorted by hash value; each is linked with the first of its value, never with all.
+Windows are sorted by hash value; each is linked with the first of its value and with the one before
+it, never with all. The first holds however many tasks a value's windows are spread over.
 Links of two documents whose intervals overlap under enough hash functions give candidate
 passages, which are then compared shingle by shingle.
 """
@@ -87,31 +88,59 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(find, "shingle long, hash byte, doc_id long, centre int, first int, last int")
 
 
+def _overlap(rows: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+    """Links (doc_id, other_id, hash, first, last, shift) of rows (shingle, hash, doc_id, centre, first, last)."""
+    left = np.minimum(rows[:, 3] - rows[:, 4], others[:, 3] - others[:, 4])
+    right = np.minimum(rows[:, 5] - rows[:, 3], others[:, 5] - others[:, 3])
+    return [rows[:, 2], others[:, 2], rows[:, 1], rows[:, 3] - left, rows[:, 3] + right, others[:, 3] - rows[:, 3]]
+
+
 def _links(windows: DataFrame) -> DataFrame:
-    """Each window with the first of its shingle and hash function, where that lies in another document.
+    """Each window with the first of its shingle and hash function, and with the last of the document before it there.
 
-    The intervals are the stretches around the common shingle that both windows cover.
+    The intervals are the stretches around the common shingle that both windows cover. A task knows
+    the first of every value but that which it begins with, as earlier tasks may have some too. Those
+    windows get their first in a join of their own, with at most two values a task.
     """
     names = ["doc_id", "other_id", "hash", "first", "last", "shift"]
+    order = ["shingle", "hash", "doc_id", "centre"]
+
+    def batch_of(columns: list[np.ndarray], open_rows: np.ndarray) -> pa.RecordBatch:
+        n, left = len(columns[0]), len(open_rows)
+        own = [pa.concat_arrays([pa.array(c), pa.nulls(left, pa.int64())]) for c in columns]
+        return pa.RecordBatch.from_arrays([*own, *(pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(c)]) for c in open_rows.T)], [*names, *(f"own_{c}" for c in (*order, "first", "last"))])
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = None
+        kept = np.zeros((0, 6), np.int64)
+        begun = None
         for batch in batches:
-            rows = np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])
-            if head is not None:
-                rows = np.vstack((head, rows))
+            if not len(batch):
+                continue
+            rows = np.vstack((kept, np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])))
+            begun = rows[0, :2].copy() if begun is None else begun
+            at = np.arange(len(rows))
             new = np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(1)))
-            lead = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            head = lead[-1:]
-            other = rows[:, 2] != lead[:, 2]
-            rows, lead = rows[other], lead[other]
-            left = np.minimum(rows[:, 3] - rows[:, 4], lead[:, 3] - lead[:, 4])
-            right = np.minimum(rows[:, 5] - rows[:, 3], lead[:, 5] - lead[:, 3])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                rows[:, 2], lead[:, 2], rows[:, 1], rows[:, 3] - left, rows[:, 3] + right, lead[:, 3] - rows[:, 3])], names)
-
-    order = ["shingle", "hash", "doc_id", "centre"]
-    return windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link, ", ".join(f"{c} long" for c in names))
+            lead = np.maximum.accumulate(np.where(new, at, 0))
+            run = np.maximum.accumulate(np.where(new | np.concatenate(([True], rows[1:, 2] != rows[:-1, 2])), at, 0))
+            fresh, unsure = at >= len(kept), (rows[:, :2] == begun).all(1)
+            first = np.flatnonzero(fresh & ~unsure & (rows[lead, 2] != rows[:, 2]))
+            before = np.flatnonzero(fresh & (run > lead) & (unsure | (run - 1 != lead)))
+            yield batch_of(_overlap(rows[np.concatenate((first, before))], rows[np.concatenate((lead[first], run[before] - 1))]), rows[fresh & unsure])
+            # The value's first window, the last of the document before, and the last of all go on to the next batch.
+            kept = rows[np.unique([lead[-1], max(run[-1] - 1, lead[-1]), len(rows) - 1])]
+        if begun is not None:
+            yield batch_of([np.zeros(0, np.int64)] * 6, kept[:1])
+
+    schema = ", ".join(f"{c} long" for c in (*names, *(f"own_{c}" for c in (*order, "first", "last"))))
+    found = cut_lineage(windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link, schema), "window-links")
+    unsure = found.where("own_shingle is not null").select("own_shingle", "own_hash", F.struct("own_doc_id", "own_centre", "own_first", "own_last").alias("own"))
+    firsts = cut_lineage(unsure.groupBy("own_shingle", "own_hash").agg(F.min("own").alias("lead")), "first-windows")
+    both = unsure.join(F.broadcast(firsts), ["own_shingle", "own_hash"]).where("own.own_doc_id != lead.own_doc_id")
+    part = lambda one, other: F.least(*(F.col(f"{x}.own_{one}") - F.col(f"{x}.own_{other}") for x in ("own", "lead")))
+    late = both.select(F.col("own.own_doc_id").alias("doc_id"), F.col("lead.own_doc_id").alias("other_id"), F.col("own_hash").alias("hash"),
+                       (F.col("own.own_centre") - part("centre", "first")).alias("first"), (F.col("own.own_centre") + part("last", "centre")).alias("last"),
+                       (F.col("lead.own_centre") - F.col("own.own_centre")).alias("shift"))
+    return found.where("doc_id is not null").select(names).unionAll(late)
 
 
 def _passages(links: DataFrame) -> DataFrame:

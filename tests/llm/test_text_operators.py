@@ -155,6 +155,42 @@ def test_separately_edited_copies_are_joined_through_their_text(spark):
     assert len(found) == 1001 and {r.component_id for r in found} == {0}
 
 
+def test_pairs_within_a_crowd_of_one_template_are_joined(spark):
+    # Made up: texts of one template that are about 70 % alike, in pairs that share three changes more and are 77 % alike.
+    pick, words, rows = random.Random(9), [f"w{i}" for i in range(204)], []
+    for pair in range(500):
+        places = pick.sample(range(0, 200, 5), 10)
+        for i in (0, 1):
+            copy = list(words)
+            for k, at in enumerate(places):
+                copy[at + 2] = f"x{pair}y{k}" if k < 5 else f"x{pair}y{k}z{i}"
+            rows.append((2 * pair + i, " ".join(copy)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(200)} for _, t in rows]
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    assert all(alike(i, i + 1) for i in range(0, 1000, 2)) and not any(alike(i, j) for i in range(0, 40, 2) for j in range(i + 2, 1000))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, 1000, 2)) >= 490 and all(found[i] in (i, i - 1) for i in found)
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_a_passage_of_very_many_documents_is_found_in_all(spark, many_partitions):
+    # Made up: one passage in 2,000 documents; the first has only two thirds of it.
+    shared = prose(70, 60)
+    rows = [(i, f"{prose(1000 + i, 20)} {shared if i else ' '.join(shared.split()[:40])} {prose(5000 + i, 20)}") for i in range(2000)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.end_word - r.first_word >= 58} >= set(range(1, 2000))
+
+
 def test_licenses_match_only_mandatory_wording(docs, empty):
     template = licenses.Template("<<optional>>kindly<<end>> use this <<replace:2>> freely")
     words = b"kindly use this new tool freely use this freely use this not so very freely".split()
