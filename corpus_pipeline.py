@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality
 from ordermesh.llm.jobs import vocabulary
-from ordermesh.sources.storage import cut_lineage
+from ordermesh.sources.storage import scratch_path, temporary_copies
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a delivery folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir), f"corpus-{name}")
+        path = scratch_path(spark, f"corpus-{name}")
+        with temporary_copies(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
