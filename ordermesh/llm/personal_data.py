@@ -2,7 +2,7 @@
 
 Patterns find data that is complete. The random field judges what they leave: every number or
 mixed word of a text is a node with evidence of its own (shape and the words before it), chained
-to its neighbour; nodes that repeat, or whose digits end alike, are linked however far apart they
+to its neighbour; so is a word of letters that is announced as a secret, wherever it stands; nodes that repeat, or whose digits end alike, are linked however far apart they
 stand. Loopy message passing then settles the whole document at once, so a phone number given
 in full once is also found where its country code is missing.
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm.batches import text_slices
+from ordermesh.llm.byte_bpe import spread
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 PATTERN_KINDS = KINDS[:4]
@@ -37,6 +38,10 @@ _DIGIT = re.compile(r"[0-9]")
 _NODE = re.compile(r"(?<![A-Za-z0-9_@.+/-])(?:[+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9])*(?![A-Za-z0-9_@])|(?=[a-zA-Z_/+-]*[0-9])[A-Za-z0-9_/+=-]+)")
 #: Words that announce a secret, as written before it.
 _NAMED = re.compile(r"(?:token|secret|password|passwd|pwd|api[_ -]?key|key)[\"' ]*[:=][\"' ]*\Z", re.IGNORECASE)
+#: A word of letters that is announced so, with the signs between, and any word that may repeat it.
+_ANNOUNCED = re.compile(r"(?:token|secret|password|passwd|pwd|api[_ -]?key|key)([\"' ]*[:=][\"' ]*)([A-Za-z_/+=-]{6,})(?![A-Za-z0-9_@])", re.IGNORECASE)
+_WORD = re.compile(r"(?<![A-Za-z0-9_@.+/=-])[A-Za-z_/+=-]{6,}(?![A-Za-z0-9_@])")
+_INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 
 Span = tuple[str, int, int]
 
@@ -83,6 +88,8 @@ EVIDENCE = {
     "7 to 12 digits in groups": (0, 0, 0, -3, 2, -2),
     "plus sign": (0, 0, 0, -1, 3, 0),
     "fewer than 7 digits": (4, 0, 0, -4, -3, -2),
+    "letters only": (4, -2, -2, -2, -2, -2),
+    "letters in quotes, after =, 16 or more, or with inner capitals": (-2, 0, 0, 0, 0, 3),
     "letters and digits, 16 or more": (0, 0, -3, -3, -3, 2),
     "announced as a secret": (-2, 0, 0, 0, 0, 5),
 }
@@ -90,27 +97,43 @@ EVIDENCE = {
 NEXT, SAME = 0.2, 3.0
 
 
+def _announced_words(text: str) -> dict[tuple[int, int], bool]:
+    """The places of words of letters that the text announces as secrets anywhere, and whether they look like any."""
+    found: dict[str, bool] = {}
+    places = set()
+    if ":" in text or "=" in text:
+        for m in _ANNOUNCED.finditer(text):
+            signs, word = m.groups()
+            places.add(m.span(2))
+            found[word] = found.get(word, False) or len(word) >= 16 or bool(set("='\"") & set(signs)) or bool(_INNER_CAPITAL.search(word))
+    if found:
+        places.update(m.span() for m in _WORD.finditer(text) if m[0] in found)
+    return {(a, b): found[text[a:b]] for a, b in places}
+
+
 def _nodes(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """The places of a text's nodes and their evidence."""
-    places, rows = [], []
+    """The places of a text's nodes and their evidence; repeats of an announced word share its evidence."""
+    found = []
     for m in _NODE.finditer(text):
         word = m[0]
         digits = sum(c.isdigit() for c in word)
         letters = any(c.isalpha() for c in word)
-        places.append(m.span())
-        rows.append((1, not letters and word.count(".") == 3 and word.replace(".", "").isdigit(), not letters and 13 <= digits <= 19,
-                     not letters and 7 <= digits <= 12 and not word.isdigit(), word[0] == "+", not letters and digits < 7,
-                     letters and len(word) >= 16, bool(_NAMED.search(text, max(0, m.start() - 24), m.start()))))
-    return places, np.array(rows, float).reshape(-1, len(EVIDENCE))
+        found.append((m.span(), (1, not letters and word.count(".") == 3 and word.replace(".", "").isdigit(), not letters and 13 <= digits <= 19,
+                                 not letters and 7 <= digits <= 12 and not word.isdigit(), word[0] == "+", not letters and digits < 7, 0, 0,
+                                 letters and len(word) >= 16, bool(_NAMED.search(text, max(0, m.start() - 24), m.start())))))
+    if announced := _announced_words(text):
+        found += [(place, (1, 0, 0, 0, 0, 0, 1, secret, 0, 1)) for place, secret in announced.items()]
+        found.sort()
+    return [place for place, _ in found], np.array([row for _, row in found], float).reshape(-1, len(EVIDENCE))
 
 
 def _labels(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     """The number of the pattern's kind that covers each node's middle, 0 for none."""
     out = np.zeros(len(places), np.int64)
-    for kind, start, end in spans:
-        for i, (a, b) in enumerate(places):
-            if start <= (a + b) // 2 < end:
-                out[i] = 1 + KINDS.index(kind)
+    middle = np.array([(a + b) // 2 for a, b in places], np.int64)
+    for kind in dict.fromkeys(s[0] for s in spans):
+        first, end = np.searchsorted(middle, np.array([s[1:] for s in spans if s[0] == kind]).T)
+        out[spread(first, end - first)] = 1 + KINDS.index(kind)
     return out
 
 
@@ -164,8 +187,6 @@ def find_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[
     if not text:
         return [], []
     spans = pattern_spans(text)
-    if not _DIGIT.search(text):
-        return spans, []
     places, evidence = _nodes(text)
     if not places:
         return spans, []
@@ -191,7 +212,7 @@ def fit_weights(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCS)
                 places, evidence = _nodes(value)
                 kinds = _labels(places, pattern_spans(value))
                 for row, kind in zip(evidence.astype(int).tolist(), kinds.tolist(), strict=True):
-                    key = (*row, KINDS.index("secret") + 1 if row[-1] and row[-2] else kind)
+                    key = (*row, KINDS.index("secret") + 1 if row[-1] and (row[-2] or row[-3]) else kind)
                     counts[key] = counts.get(key, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array([bytes(k) for k in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())], ["node", "n"])
 
@@ -221,6 +242,7 @@ def personal_data(docs: DataFrame, text: str = "text", weights: np.ndarray | Non
 
     Places are code points, the end exclusive. In the redacted text each span stands as its kind in
     angle brackets; it is null where no span lies. A null or empty text has no spans; rows repeat as given.
+    Texts are taken whole; the work grows with their length, however much they hold.
     """
     weights = fit_weights(docs, text) if weights is None else weights
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("_text"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -27,16 +28,19 @@ EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 REVISIT_BYTES = 100
 #: Records that a file's dictionary is trained on, its size, and the uncompressed size of a file.
 TRAINING_RECORDS, DICTIONARY_BYTES, FILE_BYTES = 200, 16_384, 16 << 20
+#: Bytes that are decoded at a time; what follows a record's end is read again.
+PIECE = 16_384
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record that has the headers of the response only."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
+        ("WARC-Date", date),
         ("WARC-Target-URI", "".join(c for c in url or "" if c not in "\r\n")),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
@@ -78,12 +82,14 @@ def frames(data: bytes) -> Iterator[bytes]:
             continue
         if magic != FRAME:
             raise ValueError(f"no frame at byte {at}")
-        reader = unpacker.decompressobj()
-        text = reader.decompress(memoryview(data)[at:])
-        if not reader.eof:
-            raise ValueError(f"the archive is cut off in the record at byte {at}")
-        at = len(data) - len(reader.unused_data)
-        yield text
+        reader, parts, end = unpacker.decompressobj(), [], at
+        while not reader.eof:
+            if end >= len(data):
+                raise ValueError(f"the archive is cut off in the record at byte {at}")
+            parts.append(reader.decompress(data[end:end + PIECE]))
+            end += PIECE
+        at = min(end, len(data)) - len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def fields_of(head: bytes, first: bytes) -> dict[str, str]:
@@ -101,6 +107,9 @@ def parse(data: bytes) -> dict:
     """A record's fields and payload; raises ValueError where headers or lengths don't fit."""
     head, gap, block = data.partition(b"\r\n\r\n")
     fields = fields_of(head, b"WARC/1.")
+    if missing := {"warc-type", "warc-record-id", "warc-date", "content-length"} - set(fields):
+        raise ValueError(f"mandatory fields are missing: {sorted(missing)}")
+    datetime.fromisoformat(fields["warc-date"])
     size = int(fields["content-length"])
     if not gap or len(block) != size + 4 or block[size:] != b"\r\n\r\n":
         raise ValueError(f"a block of {len(block) - 4} bytes is announced with {size}")
@@ -121,8 +130,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of rows with equal payloads of at least 100 bytes, the one with the smallest page_id becomes
     a response record and the others refer to it. A null html is an empty payload, a null url an
     empty one. Rows with a null page_id are responses and never referred to; of repeated rows
-    with one page_id, each is written as that page's record.
+    with one page_id, each is written as that page's record. All carry the time of this call as their date.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -136,7 +146,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         close = lambda: pa.RecordBatch.from_arrays([pa.array([archive(held)], pa.binary())], ["blob"])
         for batch in batches:
             for row in zip(*(batch.column(n) for n in ("page_id", "url", "payload", "digest", "refers_to")), strict=True):
-                held.append(record(*(v.as_py() for v in row)))
+                held.append(record(*(v.as_py() for v in row), date))
                 size += len(held[-1])
                 if size >= FILE_BYTES:
                     yield close()

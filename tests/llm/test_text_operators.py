@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from ordermesh.llm import (byte_bpe, chat, decontamination, jobs, licenses, near_duplicates, passages, personal_data,
                            quality, token_files, warc)
+from ordermesh.llm.words import words_of
 from ordermesh.sources.storage import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, n_words int"
@@ -220,13 +222,25 @@ def test_archives_read_back_and_reject_damage(spark):
     found = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
     assert {i: r.refers_to for i, r in found.items()} == {3: 2, 2: None, 9: None, 8: None, 7: None, None: None}
     assert found[3].payload is None and found[2].payload == page.encode() and found[3].payload_bytes == len(page)
-    record = warc.record(1, "u", b"body", hashlib.sha256(b"body").hexdigest(), None)
+    record = warc.record(1, "u", b"body", hashlib.sha256(b"body").hexdigest(), None, "2026-01-02T03:04:05Z")
     data = warc.archive([record] * 3)
     assert [warc.parse(x)["payload"] for x in warc.frames(data)] == [b"body"] * 3
     with pytest.raises(ValueError):
         list(warc.frames(data[:-3]))
     with pytest.raises(ValueError):
         warc.parse(record.replace(b"body", b"bod"))
+    with pytest.raises(ValueError):
+        warc.parse(record.replace(b"WARC-Date", b"WARC-Data"))
+
+
+def test_reading_time_grows_with_the_archive():
+    # Made up: random bytes, which can't be packed.
+    pick = random.Random(2)
+    records = [pick.randbytes(2000) for _ in range(20_000)]
+    data = warc.archive(records)
+    start = time.process_time()
+    assert sum(map(len, warc.frames(data))) == 40_000_000
+    assert time.process_time() - start < 20
 
 
 def test_personal_data_is_consistent_over_a_document(spark, docs, empty):
@@ -240,6 +254,39 @@ def test_personal_data_is_consistent_over_a_document(spark, docs, empty):
     assert personal_data.personal_data(docs).where("redacted is not null").count() == 0
 
 
+def test_secrets_of_letters_and_their_repeats_are_found():
+    # Made-up secrets, and prose that only looks alike.
+    weights = np.array(list(personal_data.EVIDENCE.values()), float)
+    found = lambda text: [(k, text[a:b]) for k, a, b in personal_data.find_spans(text, weights)[1]]
+    word = "correcthorsebatterystaple"
+    assert found(f"password: {word}, and later {word} again") == [("secret", word)] * 2
+    assert found("api_key=AbCdEfGhIj; done") == [("secret", "AbCdEfGhIj")]
+    assert found("The key: understanding comes first. The secret: patience. Understanding is all.") == []
+
+
+def test_a_long_text_full_of_addresses_takes_seconds():
+    # Made-up addresses.
+    text = " ".join(f"10.{i % 250}.{i // 250 % 250}.7 a{i}@example.com" for i in range(100_000))
+    start = time.process_time()
+    patterns, added = personal_data.find_spans(text, np.array(list(personal_data.EVIDENCE.values()), float))
+    assert len(patterns) == 200_000 and not added and time.process_time() - start < 60
+
+
+def test_licence_texts_match_to_their_end():
+    plain = {name: licenses._MARKUP.sub(lambda m: "some" if m[1].startswith("replace") else "", licenses.TEMPLATES[name]) for name in ("mit", "bsd", "isc")}
+    for name, text in plain.items():
+        words = words_of("Copyright (c) 2020 Somebody. " + text)
+        assert licenses.Template(licenses.TEMPLATES[name]).matches(words) == [(4, len(words))]
+        changed = text.replace("WITHOUT WARRANTY", "WITH FULL WARRANTY").replace("LIABLE", "VERY LIABLE")
+        assert licenses.Template(licenses.TEMPLATES[name]).matches(words_of(changed)) == []
+
+
+def test_licence_phrases_are_counted(spark):
+    rows = [(1, "Under the MIT-License, or the mit license. GNU General Public License!"), (2, "mitlicense"), (3, None)]
+    found = {r.doc_id: [tuple(p) for p in r.phrases] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [("mit", 2, 4), ("mit", 6, 8), ("gpl", 9, 12)], 2: [], 3: []}
+
+
 def test_pipeline_stages_keep_columns_and_work_on_odd_rows(spark, docs, empty, data_dir):
     for start in (docs, empty):
         rows = start
