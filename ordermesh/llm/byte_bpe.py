@@ -35,7 +35,7 @@ PIECES = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a Python worker remembers, and their ids at most. When there are more, those
 #: seen once are forgotten first; words of more than LONG ids are not kept.
-MEMO_WORDS, IDS_PER_WORD, LONG = 200_000, 10, 64
+MEMO_WORDS, IDS_PER_WORD, LONG = 400_000, 10, 64
 
 
 @lru_cache(1)
