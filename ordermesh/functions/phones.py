@@ -21,13 +21,13 @@ TEN_DIGITS = r"^[0-9]{10}$"
 def _whole_number(t: Column) -> Column:
     """Scientific notation written out as digits, of any size; a fraction is cut off.
 
-    Zeros after the last given digit are written up to 40 times, more than any rule looks at.
+    The digits are cut or filled with zeros to the number's length, with 40 zeros more than it has
+    characters at most, which is more than any rule looks at. ``t`` is used as seldom as can be, since each
+    use repeats its whole expression in the compiled code.
     """
-    part = lambda k: F.regexp_extract(t, SCIENTIFIC_PATTERN, k)
-    power = F.coalesce(part(3).try_cast("int"), F.lit(0))
-    digits = F.concat(part(1), part(2))
-    zeros = F.least(F.greatest(power - F.length(part(2)), F.lit(0)), F.lit(40))
-    return F.concat(F.left(digits, F.greatest(F.length(part(1)) + power, F.lit(0))), F.repeat(F.lit("0"), zeros))
+    power = F.coalesce(F.regexp_extract(t, SCIENTIFIC_PATTERN, 3).try_cast("int"), F.lit(0))
+    length = F.least(F.length(F.regexp_extract(t, SCIENTIFIC_PATTERN, 1)) + power, F.length(t) + 40)
+    return F.rpad(F.regexp_replace(t, SCIENTIFIC_PATTERN, "$1$2"), length, F.lit("0"))
 
 
 def clean_phone(c, protect_ten_digits: bool = False) -> Column:

@@ -229,9 +229,18 @@ class WarehouseRun:
         for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
             self.tables.append(name, df, [BUCKET])
 
+    def _write_audit(self, name: str, audit: DataFrame) -> None:
+        """Enter the counts of the run's exports in a stored audit, one row an export."""
+        audit = cut_lineage(audit, name)
+        stored = self.tables.read(name)
+        if stored is not None:
+            audit = stored.join(audit.select("src_file"), "src_file", "left_anti").unionByName(audit)
+        self.tables.replace(name, audit)
+
     def _write_app_funnel(self, new, every) -> None:
         files = new["app_funnel_events"].select("src_file").distinct()
         events = every["app_funnel_events"]
+        self._write_audit("app_funnel_rejects", funnels.app_funnel_reject_audit(events.join(files, "src_file", "left_semi")))
         if not self.high_water:
             events = funnels.newest_exports(events)
         events = events.join(files, "src_file", "left_semi")
@@ -243,6 +252,8 @@ class WarehouseRun:
 
     def _write_wa_funnel(self, new, every, shop_map, changed_shops) -> None:
         files = new["wa_funnel_events"].select("src_file")
+        exports = every["wa_funnel_events"].join(files.distinct(), "src_file", "left_semi")
+        self._write_audit("wa_funnel_rejects", funnels.wa_funnel_reject_audit(exports, self.options))
         stored_wa = self.tables.read("fact_funnel_wa")
         if stored_wa is not None:
             files = files.unionByName(stored_wa.join(changed_shops, "shop_id", "left_semi").select("src_file"))

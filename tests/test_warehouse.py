@@ -113,3 +113,12 @@ def test_partition_without_rows_becomes_empty(spark, tmp_path):
     store.overwrite_partitions("t", rows, ["part"])
     store.overwrite_partitions("t", rows.where("id = 0"), ["part"], rows.where("part < 2").select("part").distinct())
     assert {r.id for r in store.read("t").collect()} == {0, 2, 5}
+
+
+def test_audits_of_dropped_events_follow_the_stored_exports(spark, tmp_path):
+    # The export's second part and another export arrive later; each export has one row over all its lines.
+    bad = lines(spark, "app_funnel_events", [{"src_file": "app_2", "src_line": 1, "action": "SEARCH"}])
+    for batch in (app_events(spark, [1, 2, 3]), app_events(spark, [4, 5]).unionByName(bad)):
+        warehouse.WarehouseRun(spark, {"app_funnel_events": batch}, str(tmp_path), parts=("funnel",)).run(report=False)
+    stored = warehouse.stored_table(spark, str(tmp_path), "app_funnel_rejects")
+    assert sorted((r.src_file, r.total_rows, r.kept_rows, r.bad_ts, r.bad_action) for r in stored.collect()) == [("app_1", 5, 5, 0, 0), ("app_2", 1, 0, 1, 1)]
