@@ -36,7 +36,8 @@ def clean_phone(c, protect_ten_digits: bool = False) -> Column:
     text = F.regexp_replace(text, r"\.0", "")
     text = F.regexp_replace(text, r"^\+?91", "")
     digits = F.regexp_replace(text, "[^0-9]", "")
-    cleaned = F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
+    # One look-up gives the last ten digits or null, without repeating the whole expression.
+    cleaned = F.get(F.regexp_extract_all(digits, F.lit(r"[0-9]{10}$"), F.lit(0)), F.lit(0))
     if protect_ten_digits:
         return F.when(t.rlike(TEN_DIGITS), t).otherwise(cleaned)
     return cleaned
