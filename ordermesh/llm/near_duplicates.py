@@ -282,7 +282,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         alike = _labelled(alike.withColumnRenamed("b", "doc_id"), components).where(F.col("left") != F.col("component")).select("a", F.col("doc_id").alias("b"))
         added = cut_lineage(_confirmed(docs, cut_lineage(alike, "own-pairs"), similar), "own-links")
         if not added.isEmpty():
-            components = connected_components(links.unionAll(added))
+            # Only the groups that the new links join are gone through again, not all links.
+            ends = _labelled(added.withColumnRenamed("a", "doc_id"), components).select("b", F.col("component").alias("left"))
+            ends = _labelled(ends.withColumnRenamed("b", "doc_id"), components).select(F.col("left").alias("a"), F.col("component").alias("b")).distinct()
+            joined = connected_components(ends).withColumnsRenamed({"node": "component", "component": "joined"})
+            every = _labelled(usable.select("doc_id").distinct(), components).join(joined, "component", "left")
+            components = every.select(F.col("doc_id").alias("node"), F.coalesce("joined", "component").alias("component"))
     result = profiles.join(components, profiles["doc_id"] == components["node"], "left")
     component = F.coalesce("component", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
