@@ -17,17 +17,17 @@ STYLES = (f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy\
 HEADERS = ["Read ", "Campaign Id", "\tMobile Number", "Scheduled Date", "Scheduled Time", "Sent", "Delivered", "1st Pitch Response"]
 
 
-def workbook(rows: str) -> bytes:
+def workbook(rows: str, encoding: str = "utf-8", target: str = 'Target="/xl/worksheets/sheet2.xml"') -> bytes:
     header = "".join(f'<c t="inlineStr"><is><t xml:space="preserve">{h}</t></is></c>' for h in HEADERS)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{REL}"><sheets><sheet name="R" r:id="b"/><sheet name="N" r:id="a"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
-                   '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>')
+                   f'<Relationship Id="b" {target}/></Relationships>')
         z.writestr("xl/styles.xml", STYLES)
         z.writestr("xl/sharedStrings.xml", f"<sst {MAIN}><si><r><t>C</t></r><r><t>7</t></r><rPh><t>no</t></rPh></si><si><t>N/A</t></si></sst>")
         z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {MAIN}><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>")
-        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {MAIN}><sheetData><row>{header}</row>{rows}</sheetData></worksheet>")
+        z.writestr("xl/worksheets/sheet2.xml", f"<?xml version='1.0' encoding='{encoding}'?><worksheet {MAIN}><sheetData><row>{header}</row>{rows}</sheetData></worksheet>")
     return out.getvalue()
 
 
@@ -36,7 +36,8 @@ def test_typed_cells_become_moments_and_phones(spark, scratch_dir):
             '<c s="3"><v>0.3958333333</v></c><c s="2"><v>46082.3749999</v></c><c s="4"><v>46082</v></c><c t="s"><v>1</v></c></row>'
             '<row r="3"><c r="C3" t="inlineStr"><is><t>12345</t></is></c><c r="E3" t="inlineStr"><is><t>9:30</t></is></c></row>')
     whole = workbook(rows)
-    for name, content in {"cmp__tea__1.XLSX": whole, "cut.xlsx": whole[:-300], "text.xlsx": b"plain text"}.items():
+    broken = {"cut.xlsx": whole[:-300], "text.xlsx": b"plain text", "encoding.xlsx": workbook(rows, encoding="x-nobody"), "target.xlsx": workbook(rows, target="")}
+    for name, content in {"cmp__tea__1.XLSX": whole, **broken}.items():
         with open(f"{scratch_dir}/{name}", "wb") as f:
             f.write(content)
     store = TableStore(spark, f"{scratch_dir}/store")
@@ -46,7 +47,7 @@ def test_typed_cells_become_moments_and_phones(spark, scratch_dir):
     assert tuple(first) == ("cmp__tea__1.XLSX", 1, "tea_1", "C7", "9800000001", dt.date(2026, 3, 1), "09:30:00",
                             dt.datetime(2026, 3, 1, 9, 30), nine, None, nine, 1, 0, 1, "Read", None)
     assert tuple(second) == ("cmp__tea__1.XLSX", 2, "tea_1", None, None, None, "9:30", None, None, None, None, 0, 0, 0, "Failed", None)
-    assert {r.src_file for r in store.read("skipped_workbooks").collect()} == {"cut.xlsx", "text.xlsx"}
+    assert {r.src_file for r in store.read("skipped_workbooks").collect()} == set(broken)
     assert campaigns.load_campaign_workbooks(files, store).count() == 2
 
 
