@@ -285,7 +285,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             # Only the groups that the new links join are gone through again, not all links.
             ends = _labelled(added.withColumnRenamed("a", "doc_id"), components).select("b", F.col("component").alias("left"))
             ends = _labelled(ends.withColumnRenamed("b", "doc_id"), components).select(F.col("left").alias("a"), F.col("component").alias("b")).distinct()
-            joined = connected_components(ends).withColumnsRenamed({"node": "component", "component": "joined"})
+            joined = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("joined"))
             every = _labelled(usable.select("doc_id").distinct(), components).join(joined, "component", "left")
             components = every.select(F.col("doc_id").alias("node"), F.coalesce("joined", "component").alias("component"))
     result = profiles.join(components, profiles["doc_id"] == components["node"], "left")
