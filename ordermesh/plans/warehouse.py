@@ -17,8 +17,11 @@ crashes part way is simply run again:
   an export that a later delivery completes is numbered and stored anew;
 * WhatsApp funnel and campaign facts are stored per delivered file; files with new lines
   (or, for the funnel, with a shop whose name changed) are rebuilt whole;
-* dimensions are merged from their stored winners and the new lines, aggregates are rebuilt from
-  the stored facts, and both replace their tables unless the result is empty.
+* dimensions are merged from their stored winners and the new lines;
+* order aggregates compute anew only the days, shops and customers whose orders changed. These groups
+  are noted before the facts are written and struck off once the aggregates are stored, so neither
+  a crash nor a run without aggregates loses one;
+* the aggregates of events and campaigns are rebuilt from the stored facts.
 
 A run limited to some table groups lands only the feeds of those groups, so a later run still
 finds the lines of the others new.
@@ -28,6 +31,8 @@ After every run the stored tables equal a one-shot build over all distinct lines
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +53,14 @@ BUCKET = "order_bucket"
 # Stored winners (with their file positions) of the shop lookup and the customer dimension.
 SHOP_POSITIONS = "_restaurant_map_positions"
 CUSTOMER_POSITIONS = "_customer_positions"
+# Groups of the order aggregates whose orders changed since the aggregates were stored.
+CHANGED_GROUPS = "_changed_order_groups"
+GROUP_KEYS = ["restaurant_name", "shop_id", "platform", "order_date", "customer_contact"]
+ORDER_AGGREGATES = {
+    "agg_platform_daily": (marts.agg_platform_daily, ["platform", "order_date"]),
+    "agg_restaurant_daily": (marts.agg_restaurant_daily, ["restaurant_name", "shop_id", "platform", "order_date"]),
+    "agg_customer_behavior": (marts.agg_customer_behavior, ["customer_contact"]),
+}
 
 
 def order_bucket(order_id, buckets: int) -> F.Column:
@@ -56,6 +69,24 @@ def order_bucket(order_id, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(c, F.lit("\u0000"))), F.lit(buckets)).cast("int")
 
 
+def changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``GROUP_KEYS`` of the order facts that only one of two states holds, each combination once."""
+    columns = orders.FACT_ORDERS_COLUMNS
+    rows = before.select(*columns, F.lit(-1).alias("_n")).unionByName(after.select(*columns, F.lit(1).alias("_n")))
+    return rows.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(*GROUP_KEYS).distinct()
+
+
+def refreshed_groups(stored: DataFrame, facts: DataFrame, changed: DataFrame, build, keys: list[str]) -> DataFrame:
+    """The aggregate ``stored`` with its ``changed`` groups built anew from ``facts``, all others as they are."""
+    groups = changed.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    if "order_date" in keys:
+        # Two plain dates let the scan pass over files that hold other days only.
+        first, last = groups.agg(F.min("_order_date"), F.max("_order_date")).first()
+        facts = facts.where(F.col("order_date").isNull() | F.col("order_date").between(F.lit(first), F.lit(last)))
+    return stored.join(groups, same, "left_anti").unionByName(build(facts.join(groups, same, "left_semi")))
+
+
 PARTS = ("orders", "funnel", "funnel_wa", "campaigns", "dimensions", "aggregates")
 # The table group that uses up each feed's new lines.
 USED_BY = {"wa_order_lines": "orders", "app_orders": "orders", "app_funnel_events": "funnel",
@@ -219,16 +250,31 @@ class WarehouseRun:
             geo = orders.fact_order_geo(base).withColumn(BUCKET, order_bucket("order_id", self.buckets))
             return base.select(*orders.FACT_ORDERS_COLUMNS, BUCKET), items, geo
 
-        if not touched.isEmpty():
-            wa = every["wa_order_lines"].join(touched, BUCKET, "left_semi")
-            app = every["app_orders"].join(touched, BUCKET, "left_semi")
-            for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
+        names = ("fact_orders", "fact_order_items", "fact_order_geo")
+        added = facts(*(new[f].join(touched, BUCKET, "left_anti") for f in ORDER_FEEDS))
+        if touched.isEmpty():
+            self._note_changes(stored, touched, added[0])
+        else:
+            rewritten = facts(*(every[f].join(touched, BUCKET, "left_semi") for f in ORDER_FEEDS))
+            self._note_changes(stored, touched, rewritten[0].unionByName(added[0]))
+            for name, df in zip(names, rewritten):
                 self.tables.overwrite_partitions(name, df, [BUCKET], touched)
-        wa = new["wa_order_lines"].join(touched, BUCKET, "left_anti")
-        app = new["app_orders"].join(touched, BUCKET, "left_anti")
-        for name, df in zip(("fact_orders", "fact_order_items", "fact_order_geo"), facts(wa, app)):
+        for name, df in zip(names, added):
             self.tables.append(name, df, [BUCKET])
 
+    def _note_changes(self, stored: DataFrame | None, touched: DataFrame, after: DataFrame) -> None:
+        """Add the groups that this run changes to those that the stored aggregates still lack."""
+        noted = self.tables.read(CHANGED_GROUPS)
+        if stored is None:
+            before = after.limit(0)
+        else:
+            # Without notes, nothing tells which stored orders the aggregates hold: all groups count as changed.
+            before = stored if noted is None else stored.join(touched, BUCKET, "left_semi")
+        changed = changed_groups(before, after).withColumn("pending", F.lit(True))
+        if noted is not None:
+            changed = changed.unionByName(noted.where("pending")).distinct()
+        self.tables.replace(CHANGED_GROUPS, changed)
+
     def _write_audit(self, name: str, audit: DataFrame) -> None:
         """Enter the counts of the run's exports in a stored audit, one row an export."""
         audit = cut_lineage(audit, name)
@@ -276,10 +322,18 @@ class WarehouseRun:
     def _write_aggregates(self) -> None:
         t = self.tables
         fo = t.read("fact_orders")
+        noted = t.read(CHANGED_GROUPS)
         if fo is not None:
-            t.replace("agg_platform_daily", marts.agg_platform_daily(fo))
-            t.replace("agg_restaurant_daily", marts.agg_restaurant_daily(fo))
-            t.replace("agg_customer_behavior", marts.agg_customer_behavior(fo))
+            changed = None if noted is None else noted.where("pending")
+            for name, (build, keys) in ORDER_AGGREGATES.items():
+                stored = t.read(name)
+                if stored is None or changed is None:
+                    t.replace(name, build(fo))
+                elif not changed.isEmpty():
+                    t.replace(name, refreshed_groups(stored, fo, changed, build, keys))
+            if changed is not None and not changed.isEmpty():
+                # One row that is not pending stands for an empty list, as no table is replaced by nothing.
+                t.replace(CHANGED_GROUPS, noted.limit(1).withColumn("pending", F.lit(False)))
         ff = t.read("fact_funnel")
         if ff is not None:
             t.replace("agg_funnel_conversion", funnels.agg_funnel_conversion(ff, self.options.keep_null_shop))

@@ -122,3 +122,41 @@ def test_audits_of_dropped_events_follow_the_stored_exports(spark, tmp_path):
         warehouse.WarehouseRun(spark, {"app_funnel_events": batch}, str(tmp_path), parts=("funnel",)).run(report=False)
     stored = warehouse.stored_table(spark, str(tmp_path), "app_funnel_rejects")
     assert sorted((r.src_file, r.total_rows, r.kept_rows, r.bad_ts, r.bad_action) for r in stored.collect()) == [("app_1", 5, 5, 0, 0), ("app_2", 1, 0, 1, 1)]
+
+
+def app_orders(spark, file, orders):
+    """App orders made up for a test: (order id, day, value, phone)."""
+    return lines(spark, "app_orders", [
+        {"src_file": file, "src_line": n, "order_id": order, "created": f"2025-01-{day:02d} 10:00:00", "amount_paid_by_customer": value,
+         "order_status": "Completed", "shop_id": "S1", "restaurant_name": "Corner Kitchen", "customer_contact": phone}
+        for n, (order, day, value, phone) in enumerate(orders)])
+
+
+class StopsBeforeAggregates(warehouse.WarehouseRun):
+    def _write_aggregates(self):
+        raise RuntimeError("stopped")
+
+
+def test_only_groups_with_changed_orders_are_built_anew(spark, tmp_path):
+    root, parts = str(tmp_path), ("orders", "aggregates")
+    first = app_orders(spark, "app_1", [("A1", 1, "100", "9876543210"), ("A2", 2, "200", "9876543211"), ("A3", 3, "300", "9876543212")])
+    warehouse.WarehouseRun(spark, {"app_orders": first}, root, parts=parts).run(report=False)
+    store = TableStore(spark, f"{root}/tables")
+    # A mark on every stored day shows later which of them were left as they are.
+    store.replace("agg_platform_daily", store.read("agg_platform_daily").withColumn("gmv", F.lit(-1.0)))
+
+    # An order line takes the place of the app's order A2 and moves it to the fourth; A4 is new on the third.
+    moved = lines(spark, "wa_order_lines", [{"src_file": "wa_1", "src_line": 0, "pos_order_id": "A2", "created": "2025-01-04 10:00:00",
+                                             "total_order_value": "250", "provider_id": "S1", "seller_name": "Corner Kitchen"}])
+    second = {"app_orders": app_orders(spark, "app_2", [("A4", 3, "50", "9876543210")]), "wa_order_lines": moved}
+    with pytest.raises(RuntimeError, match="stopped"):
+        StopsBeforeAggregates(spark, second, root, parts=parts).run(report=False)
+    warehouse.WarehouseRun(spark, second, root, parts=parts).run(report=False)
+
+    days = {r.order_date.day: r.gmv for r in store.read("agg_platform_daily").collect()}
+    assert days == {1: -1.0, 3: 350.0, 4: 250.0}
+    facts = store.read("fact_orders")
+    for name in ("agg_restaurant_daily", "agg_customer_behavior"):
+        build, _ = warehouse.ORDER_AGGREGATES[name]
+        assert as_set(store.read(name)) == as_set(build(facts)), name
+    assert store.read(warehouse.CHANGED_GROUPS).where("pending").isEmpty()
