@@ -113,15 +113,19 @@ def converting_readers(lines: DataFrame, fact_wa: DataFrame, options: Options =
     return nearest_within(probes, orders, keys, "read_at", "timestamp", options.attribution_hours, "next")
 
 
-def conversions_per_campaign(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:
-    """Distinct converting phones per non-null campaign id."""
-    conv = converting_readers(lines, fact_wa, options)
-    return conv.where(F.col("match_ts").isNotNull() & F.col("campaign_id").isNotNull()) \
-        .groupBy("campaign_id").agg(F.countDistinct("mobile_number").alias("orders_after_24h"))
+def campaign_readers(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:
+    """The phones that read a message of each campaign (non-null ids), and whether they ``converted``."""
+    readers = converting_readers(lines, fact_wa, options).where(F.col("campaign_id").isNotNull())
+    return readers.groupBy("campaign_id", "mobile_number").agg(F.bool_or(F.col("match_ts").isNotNull()).alias("converted"))
 
 
 def agg_campaign_performance(lines: DataFrame, fact_wa: DataFrame, options: Options = V6) -> DataFrame:
     """Delivery and read rates per campaign name and id, and 24-hour converters."""
+    return campaign_performance(lines, campaign_readers(lines, fact_wa, options))
+
+
+def campaign_performance(lines: DataFrame, readers: DataFrame) -> DataFrame:
+    """``agg_campaign_performance`` from report lines and the campaigns' known readers."""
     base = lines.groupBy("campaign_name", "campaign_id").agg(
         first_non_null("scheduled_date", ["src_file", "src_line"]).alias("scheduled_date"),
         F.count("mobile_number").alias("total_recipients"),
@@ -129,7 +133,7 @@ def agg_campaign_performance(lines: DataFrame, fact_wa: DataFrame, options: Opti
         long_sum("is_delivered").alias("delivered_count"),
         long_sum("is_read").alias("read_count"),
     )
-    conv = conversions_per_campaign(lines, fact_wa, options)
+    conv = readers.where("converted").groupBy("campaign_id").agg(F.count(F.lit(1)).alias("orders_after_24h"))
     joined = base.join(conv, "campaign_id", "left")
     orders = F.coalesce(F.col("orders_after_24h"), F.lit(0)).cast("long")
     return joined.select(

@@ -21,7 +21,9 @@ crashes part way is simply run again:
 * order aggregates compute anew only the days, shops and customers whose orders changed. These groups
   are noted before the facts are written and struck off once the aggregates are stored, so neither
   a crash nor a run without aggregates loses one;
-* the aggregates of events and campaigns are rebuilt from the stored facts.
+* which readers of a campaign went on to order is stored by phone, and only phones with new reads or
+  changed orders are matched again, noted in the same way;
+* the conversion funnel and the campaigns' totals are rebuilt from the stored facts and readers.
 
 A run limited to some table groups lands only the feeds of those groups, so a later run still
 finds the lines of the others new.
@@ -56,6 +58,9 @@ CUSTOMER_POSITIONS = "_customer_positions"
 # Groups of the order aggregates whose orders changed since the aggregates were stored.
 CHANGED_GROUPS = "_changed_order_groups"
 GROUP_KEYS = ["restaurant_name", "shop_id", "platform", "order_date", "customer_contact"]
+# Phones with reads or orders that the stored readers of campaigns do not reflect yet.
+CHANGED_PHONES = "_changed_campaign_phones"
+CAMPAIGN_READERS = "_campaign_readers"
 ORDER_AGGREGATES = {
     "agg_platform_daily": (marts.agg_platform_daily, ["platform", "order_date"]),
     "agg_restaurant_daily": (marts.agg_restaurant_daily, ["restaurant_name", "shop_id", "platform", "order_date"]),
@@ -69,11 +74,10 @@ def order_bucket(order_id, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(c, F.lit("\u0000"))), F.lit(buckets)).cast("int")
 
 
-def changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``GROUP_KEYS`` of the order facts that only one of two states holds, each combination once."""
-    columns = orders.FACT_ORDERS_COLUMNS
+def changed_groups(before: DataFrame, after: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """``keys`` of the rows that only one of two states holds, compared by ``columns``; each combination once."""
     rows = before.select(*columns, F.lit(-1).alias("_n")).unionByName(after.select(*columns, F.lit(1).alias("_n")))
-    return rows.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(*GROUP_KEYS).distinct()
+    return rows.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(*keys).distinct()
 
 
 def refreshed_groups(stored: DataFrame, facts: DataFrame, changed: DataFrame, build, keys: list[str]) -> DataFrame:
@@ -263,17 +267,32 @@ class WarehouseRun:
             self.tables.append(name, df, [BUCKET])
 
     def _note_changes(self, stored: DataFrame | None, touched: DataFrame, after: DataFrame) -> None:
-        """Add the groups that this run changes to those that the stored aggregates still lack."""
+        """Note the groups of the order aggregates that this run changes."""
         noted = self.tables.read(CHANGED_GROUPS)
         if stored is None:
             before = after.limit(0)
         else:
             # Without notes, nothing tells which stored orders the aggregates hold: all groups count as changed.
             before = stored if noted is None else stored.join(touched, BUCKET, "left_semi")
-        changed = changed_groups(before, after).withColumn("pending", F.lit(True))
+        self._note(CHANGED_GROUPS, changed_groups(before, after, orders.FACT_ORDERS_COLUMNS, GROUP_KEYS))
+
+    def _note(self, name: str, changed: DataFrame) -> None:
+        """Add ``changed`` to the noted rows that stored results still lack."""
+        noted = self.tables.read(name)
+        changed = changed.withColumn("pending", F.lit(True))
         if noted is not None:
             changed = changed.unionByName(noted.where("pending")).distinct()
-        self.tables.replace(CHANGED_GROUPS, changed)
+        self.tables.replace(name, changed)
+
+    def _noted(self, name: str) -> DataFrame | None:
+        noted = self.tables.read(name)
+        return None if noted is None else noted.where("pending").drop("pending")
+
+    def _strike_off(self, name: str) -> None:
+        """Empty a list of noted rows; one row that is not pending stays, as no table is replaced by nothing."""
+        noted = self.tables.read(name)
+        if noted is not None and not noted.where("pending").isEmpty():
+            self.tables.replace(name, noted.limit(1).withColumn("pending", F.lit(False)))
 
     def _write_audit(self, name: str, audit: DataFrame) -> None:
         """Enter the counts of the run's exports in a stored audit, one row an export."""
@@ -305,8 +324,12 @@ class WarehouseRun:
             files = files.unionByName(stored_wa.join(changed_shops, "shop_id", "left_semi").select("src_file"))
         files = files.distinct()
         events = every["wa_funnel_events"].join(files, "src_file", "left_semi")
-        fact = funnels.fact_funnel_wa(events, shop_map, self.options)
-        self.tables.overwrite_partitions("fact_funnel_wa", fact, ["src_file"])
+        fact = cut_lineage(funnels.fact_funnel_wa(events, shop_map, self.options), "wa-events")
+        before = fact.limit(0) if stored_wa is None else stored_wa.join(files, "src_file", "left_semi")
+        matched = ["mobile_number", "campaign_id", "timestamp"]
+        self._note(CHANGED_PHONES, changed_groups(campaigns.wa_orders(before), campaigns.wa_orders(fact), matched, matched[:1])
+                   .where("mobile_number is not null"))
+        self.tables.overwrite_partitions("fact_funnel_wa", fact, ["src_file"], staged=True)
 
     def _write_campaigns(self, new, every) -> None:
         files = new["campaign_reports"].select("src_file").distinct()
@@ -316,31 +339,46 @@ class WarehouseRun:
             files = files.join(stored.select("src_file").distinct(), "src_file", "left_anti")
         reports = every["campaign_reports"].join(files, "src_file", "left_semi")
         lines = campaigns.campaign_lines(reports, self.run_ts, self.options)
-        self.tables.overwrite_partitions(
-            "fact_campaigns", lines.select(*campaigns.FACT_CAMPAIGNS_COLUMNS, "src_line", "src_file"), ["src_file"])
+        lines = cut_lineage(lines.select(*campaigns.FACT_CAMPAIGNS_COLUMNS, "src_line", "src_file"), "campaign-lines")
+        self._note(CHANGED_PHONES, campaigns.reader_probes(lines, self.options).select("mobile_number").distinct())
+        self.tables.overwrite_partitions("fact_campaigns", lines, ["src_file"], staged=True)
 
     def _write_aggregates(self) -> None:
         t = self.tables
         fo = t.read("fact_orders")
-        noted = t.read(CHANGED_GROUPS)
         if fo is not None:
-            changed = None if noted is None else noted.where("pending")
+            changed = self._noted(CHANGED_GROUPS)
             for name, (build, keys) in ORDER_AGGREGATES.items():
                 stored = t.read(name)
                 if stored is None or changed is None:
                     t.replace(name, build(fo))
                 elif not changed.isEmpty():
                     t.replace(name, refreshed_groups(stored, fo, changed, build, keys))
-            if changed is not None and not changed.isEmpty():
-                # One row that is not pending stands for an empty list, as no table is replaced by nothing.
-                t.replace(CHANGED_GROUPS, noted.limit(1).withColumn("pending", F.lit(False)))
+            self._strike_off(CHANGED_GROUPS)
         ff = t.read("fact_funnel")
         if ff is not None:
             t.replace("agg_funnel_conversion", funnels.agg_funnel_conversion(ff, self.options.keep_null_shop))
         fc = t.read("fact_campaigns")
         fw = t.read("fact_funnel_wa")
         if fc is not None and fw is not None:
-            t.replace("agg_campaign_performance", campaigns.agg_campaign_performance(fc, fw, self.options))
+            t.replace("agg_campaign_performance", campaigns.campaign_performance(fc, self._campaign_readers(fc, fw)))
+            self._strike_off(CHANGED_PHONES)
+
+    def _campaign_readers(self, lines: DataFrame, events: DataFrame) -> DataFrame:
+        """The stored readers of campaigns, after matching the phones noted as changed again."""
+        stored, phones = self.tables.read(CAMPAIGN_READERS), self._noted(CHANGED_PHONES)
+        if stored is None or phones is None:
+            readers = campaigns.campaign_readers(lines, events, self.options)
+        elif phones.isEmpty():
+            return stored
+        else:
+            again = campaigns.campaign_readers(
+                lines.join(phones, "mobile_number", "left_semi"),
+                events.join(phones.withColumnRenamed("mobile_number", "customer_contact"), "customer_contact", "left_semi"), self.options)
+            readers = stored.join(phones, "mobile_number", "left_anti").unionByName(again)
+        readers = cut_lineage(readers, "campaign-readers")
+        self.tables.replace(CAMPAIGN_READERS, readers, staged=True)
+        return readers
 
 
 def warehouse_refresh(spark: SparkSession, delivery_root, warehouse_root: str,

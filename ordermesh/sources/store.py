@@ -62,13 +62,13 @@ class TableStore:
         return True
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
-                             touched: DataFrame | None = None) -> None:
+                             touched: DataFrame | None = None, staged: bool = False) -> None:
         """Rewrite only the partitions present in ``df`` (an idempotent upsert of those partitions).
 
         ``touched`` lists values of a single integer partition column, one row per partition; a
-        stored partition among them that gets no rows becomes empty.
+        stored partition among them that gets no rows becomes empty. ``staged`` is that of ``replace``.
         """
-        staged = cut_lineage(df, name)
+        staged = df if staged else cut_lineage(df, name)
         stored = self.read(name) if touched is not None else None
         if stored is not None:
             column, = partition_by

@@ -7,6 +7,7 @@ from ordermesh import jobs
 from ordermesh.plans import warehouse
 from ordermesh.sources.feeds import feed_schema
 from ordermesh.sources.store import TableStore
+from tests.golden import golden_feeds
 
 
 def as_set(df, drop=()):
@@ -160,3 +161,22 @@ def test_only_groups_with_changed_orders_are_built_anew(spark, tmp_path):
         build, _ = warehouse.ORDER_AGGREGATES[name]
         assert as_set(store.read(name)) == as_set(build(facts)), name
     assert store.read(warehouse.CHANGED_GROUPS).where("pending").isEmpty()
+
+
+def test_only_phones_with_changed_orders_are_matched_again(spark, tmp_path):
+    root, parts = str(tmp_path), ("campaigns", "funnel_wa", "aggregates")
+    feeds, store = golden_feeds(spark), TableStore(spark, f"{tmp_path}/tables")
+    events = feeds["wa_funnel_events"].withColumn("src_file", F.concat("customer_number", F.lit(".csv")))
+    early, late = (events.where(F.col("customer_number").startswith(n)) for n in ("919800000002", "919800000001"))
+
+    def load(feed, rows):
+        warehouse.WarehouseRun(spark, {feed: rows}, root, parts=parts).run(report=False)
+        return {r.mobile_number[-1]: r.converted for r in store.read(warehouse.CAMPAIGN_READERS).collect()} if feed == "wa_funnel_events" else None
+
+    load("campaign_reports", feeds["campaign_reports"])
+    assert load("wa_funnel_events", early) == {"1": False, "2": True, "3": False}
+    # The third phone is marked as converted: it stays so, as nothing of it arrives.
+    readers = store.read(warehouse.CAMPAIGN_READERS)
+    store.replace(warehouse.CAMPAIGN_READERS, readers.withColumn("converted", F.col("converted") | F.col("mobile_number").endswith("3")))
+    assert load("wa_funnel_events", late) == {"1": True, "2": True, "3": True}
+    assert [r.orders_after_24h for r in store.read("agg_campaign_performance").collect()] == [3]
