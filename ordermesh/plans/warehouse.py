@@ -292,7 +292,7 @@ class WarehouseRun:
         """Empty a list of noted rows; one row that is not pending stays, as no table is replaced by nothing."""
         noted = self.tables.read(name)
         if noted is not None and not noted.where("pending").isEmpty():
-            self.tables.replace(name, noted.limit(1).withColumn("pending", F.lit(False)))
+            self.tables.replace(name, noted.limit(1).withColumn("pending", F.lit(False)), staged=True)
 
     def _write_audit(self, name: str, audit: DataFrame) -> None:
         """Enter the counts of the run's exports in a stored audit, one row an export."""
