@@ -180,3 +180,13 @@ def test_only_phones_with_changed_orders_are_matched_again(spark, tmp_path):
     store.replace(warehouse.CAMPAIGN_READERS, readers.withColumn("converted", F.col("converted") | F.col("mobile_number").endswith("3")))
     assert load("wa_funnel_events", late) == {"1": True, "2": True, "3": True}
     assert [r.orders_after_24h for r in store.read("agg_campaign_performance").collect()] == [3]
+
+
+def test_partitioned_writes_gather_each_partition(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 400, 1, 8).withColumn("part", F.col("id") % 5)
+    store.append("added", rows, ["part"])
+    store.overwrite_partitions("rewritten", rows, ["part"])
+    for name in ("added", "rewritten"):
+        assert store.count(name) == 400
+        assert len(store.read(name).inputFiles()) == 5
