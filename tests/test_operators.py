@@ -10,6 +10,7 @@ from ordermesh.operators.dedup import first_non_null, keep_first, keep_last
 from ordermesh.operators.joins import anti_join_null_safe
 from ordermesh.operators.measures import exact_sum
 from ordermesh.operators.rowid import dense_row_id
+from ordermesh.sources.feeds import distinct_lines
 
 
 def rows_of(df, cols):
@@ -134,3 +135,11 @@ def test_count_until_matches_brute_force(spark):
     got = count_until(spark.createDataFrame(points, kind), spark.createDataFrame(events, kind), "k", "t", "n").collect()
     want = [(k, t, sum(a == k and b <= t for a, b in events)) for k, t in points if k]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_lines_are_spread_before_copies_are_dropped(spark):
+    rows = spark.createDataFrame([("a.csv", 1, "x"), ("a.csv", 1, "x"), ("a.csv", 2, "x")], "src_file string, src_line long, v string")
+    lines = distinct_lines(rows.coalesce(1))
+    assert sorted(map(tuple, lines.collect())) == [("a.csv", 1, "x"), ("a.csv", 2, "x")]
+    plan = distinct_lines(rows.coalesce(1))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
