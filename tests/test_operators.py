@@ -143,3 +143,13 @@ def test_lines_are_spread_before_copies_are_dropped(spark):
     assert sorted(map(tuple, lines.collect())) == [("a.csv", 1, "x"), ("a.csv", 2, "x")]
     plan = distinct_lines(rows.coalesce(1))._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_order_ids_read_from_files_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    spark.createDataFrame([("a",), (None,)], "order_id string").write.parquet(f"{tmp_path}/orders")
+    stored = spark.read.parquet(f"{tmp_path}/orders")
+    left = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
+    absent = anti_join_null_safe(left, stored, "id", "order_id")
+    absent.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert [r.id for r in absent.collect()] == ["b"]
