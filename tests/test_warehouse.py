@@ -190,3 +190,14 @@ def test_partitioned_writes_gather_each_partition(spark, tmp_path):
     for name in ("added", "rewritten"):
         assert store.count(name) == 400
         assert len(store.read(name).inputFiles()) == 5
+
+
+def test_changed_customers_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    columns = "customer_contact string, order_date date, n long"
+    for name, rows in {"stored": [("1", None, 1), ("2", None, 1), (None, None, 1)], "facts": [("1", None, 5), (None, None, 7)], "changed": [("1", None, 0), (None, None, 0)]}.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}")
+    stored, facts, changed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "facts", "changed"))
+    found = warehouse.refreshed_groups(stored, facts, changed, lambda rows: rows, ["customer_contact"])
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert {(r.customer_contact, r.n) for r in found.collect()} == {("1", 5), ("2", 1), (None, 7)}
