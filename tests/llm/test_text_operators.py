@@ -6,10 +6,11 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from ordermesh.llm import (byte_bpe, chat, decontamination, jobs, licenses, near_duplicates, passages, personal_data,
+from ordermesh.llm import (batches, byte_bpe, chat, decontamination, jobs, licenses, near_duplicates, passages, personal_data,
                            quality, token_files, warc)
 from ordermesh.llm.words import words_of
 from ordermesh.sources.storage import scratch_path
@@ -138,6 +139,13 @@ def test_near_duplicates_and_passages(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == passages.repeated_passages(empty).count() == 0
 
 
+def test_texts_are_read_from_whole_rows():
+    rows = pa.array([{"doc_id": i, "text": t} for i, t in enumerate(["zero", "one", None, "three"])])
+    found = list(batches.text_slices([pa.RecordBatch.from_arrays([rows], ["row"]).slice(1)], limit=5, row="row"))
+    assert [t for _, texts in found for t in texts] == ["one", None, "three"]
+    assert [r["doc_id"] for part, _ in found for r in part.column(0).to_pylist()] == [1, 2, 3]
+
+
 def test_two_passages_of_the_same_documents_are_both_found(spark):
     rows = [(i, " ".join((prose(20, 60), prose(30 + i, 25), prose(21, 60)))) for i in (1, 2)]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
